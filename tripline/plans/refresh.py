@@ -1,0 +1,82 @@
+"""Bring the daily aggregates up to date for a set of days.
+
+The summary and sketch tables are partitioned by the month of their day.
+A refresh recomputes exactly the given days from the trip table, reading
+only the time chunks that hold them. The rows of the other days of the
+touched months are copied unchanged from the live table, and each touched
+month folder is swapped in whole (``tripline.plans.swap``). Days that no
+longer have trips lose their rows; other months are not touched.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripline import config
+from tripline.functions.timefn import day_start
+from tripline.operators.quantiles import daily_sketches
+from tripline.operators.rollups import pickup_daily_summary
+from tripline.plans import swap
+from tripline.plans.warehouse import (SKETCH_STORED, SUMMARY_STORED, Warehouse, read_or_empty,
+                                      read_trips_stored)
+
+EPOCH = dt.date(1970, 1, 1)
+
+
+def chunk_of(day: dt.date, width_days: int = config.CHUNK_DAYS) -> dt.date:
+    return EPOCH + dt.timedelta(days=((day - EPOCH).days // width_days) * width_days)
+
+
+def chunk_filter(days, width_days: int = config.CHUNK_DAYS) -> F.Column:
+    """Partition predicate selecting the chunks that hold ``days`` (pruned at planning)."""
+    chunks = sorted({chunk_of(d, width_days) for d in days})
+    return F.col("chunk_start").isin([F.lit(f"{c} 00:00:00").cast("timestamp_ntz") for c in chunks])
+
+
+def _day_literals(days):
+    return [F.lit(f"{d} 00:00:00").cast("timestamp_ntz") for d in sorted(days)]
+
+
+def trips_on_days(spark: SparkSession, wh: Warehouse, days, width_days: int = config.CHUNK_DAYS) -> DataFrame:
+    """Trip rows whose pickup day is one of ``days``."""
+    trips = read_trips_stored(spark, wh).where(chunk_filter(days, width_days))
+    return trips.where(day_start("pickup_datetime").isin(_day_literals(days)))
+
+
+def month_of(column: str = "day") -> F.Column:
+    return F.date_format(F.col(column), "yyyy-MM")
+
+
+def _replace_days(spark: SparkSession, wh: Warehouse, fresh: DataFrame, table: str, name: str,
+                  schema, days) -> None:
+    """New content of the touched months: recomputed days plus the untouched days as they were."""
+    months = sorted({d.strftime("%Y-%m") for d in days})
+    swap.recover(spark, table, wh.path("_swap"), name)
+    live = read_or_empty(spark, table, schema)
+    kept = live.where(F.col("m").isin(months) & ~F.col("day").isin(_day_literals(days)))
+    columns = [f.name for f in schema.fields]
+    content = fresh.withColumn("m", month_of("day")).select(*columns).unionByName(kept.select(*columns))
+    new_root, old_root = swap.staging_folder(wh.path("_swap"), name)
+    content.repartition("m").write.mode("overwrite").partitionBy("m").parquet(new_root)
+    swap.swap_in(spark, table, new_root, old_root, [f"m={m}" for m in months])
+
+
+def refresh_days(spark: SparkSession, wh: Warehouse, days, width_days: int = config.CHUNK_DAYS,
+                 sketch_k: int = config.SKETCH_K) -> int:
+    """Recompute the summary and sketch rows of ``days`` (``datetime.date`` values)."""
+    days = sorted(set(days))
+    if not days:
+        return 0
+    rows = trips_on_days(spark, wh, days, width_days)
+    _replace_days(spark, wh, pickup_daily_summary(rows), wh.summary, "summary", SUMMARY_STORED, days)
+    _replace_days(spark, wh, daily_sketches(rows, sketch_k), wh.sketches, "sketches", SKETCH_STORED, days)
+    return len(days)
+
+
+def distinct_days(df: DataFrame, column: str = "pickup_datetime") -> set:
+    """The calendar days of a set of rows' pickups (bounded by the number of days)."""
+    return {r["d"] for r in df.select(F.col(column).cast("date").alias("d")).distinct().collect()
+            if r["d"] is not None}
