@@ -291,3 +291,291 @@ def preview_results(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
                 .select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("row")))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- table maintenance
+
+def write_time_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip table read back with its chunk partition value."""
+    wh = loaded_warehouse(spark, data_dir)
+    return read_trips_stored(spark, wh).select(*TRIP_TABLE_COLUMNS, "chunk_start")
+
+
+def list_trip_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripline.plans.chunks import list_chunks
+    return list_chunks(spark, loaded_warehouse(spark, data_dir))
+
+
+def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leaf rewritten clustered (zstd) and read back in stored order."""
+    from tripline.plans.chunks import compact, read_in_stored_order
+    wh = loaded_warehouse(spark, data_dir, "clustered")
+    compact(spark, wh)
+    return read_in_stored_order(spark, wh.trips).select(*TRIP_TABLE_COLUMNS, "chunk_start")
+
+
+def compact_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact every leaf not compacted yet in a fresh copy of the table; list them."""
+    from tripline.plans.chunks import compact
+    wh = loaded_warehouse(spark, data_dir, "compact_all")
+    return _materialize(spark, compact(spark, wh), wh.path("reports/compact"))
+
+
+def compact_older_than(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                       age_days: float = 1.0) -> DataFrame:
+    """Compact leaves whose chunk ended at least ``age_days`` before ``as_of``.
+
+    ``as_of`` defaults to the last delivery time in the log.
+    """
+    from tripline.plans.chunks import compact
+    if as_of is None:
+        last = _read(spark, data_dir, tables.TRIP_FILES).agg(F.max("delivered_at")).first()[0]
+        as_of = last.strftime("%Y-%m-%d %H:%M:%S")
+    wh = loaded_warehouse(spark, data_dir, "compact_old")
+    return _materialize(spark, compact(spark, wh, as_of=as_of, age_days=age_days),
+                        wh.path("reports/compact_older_than"))
+
+
+def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write a small result once so that reading it again does not rerun its job."""
+    df.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def refresh_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the deliveries year by year; each load refreshes only the days it touches."""
+    apply_settings(spark)
+    wh = Warehouse(warehouse_for(spark, data_dir, "replayed"))
+    raw = ingest_plan.RawInputs.from_folder(spark, data_dir)
+    ingest_plan.load_in_delivery_order(spark, raw, _read(spark, data_dir, tables.TRIP_FILES), wh)
+    return read_summary(spark, wh)
+
+
+def _corrected_path(spark: SparkSession, data_dir: str) -> str:
+    """The accepted path delivered most often (latest first among ties)."""
+    found = delivery.discover_trip_files(_read(spark, data_dir, tables.TRIP_FILES))
+    row = (found.where(F.col("status") == "accepted")
+           .orderBy(F.col("deliveries").desc(), F.col("last_delivered_at").desc()).select("path").first())
+    return row["path"]
+
+
+def reload_corrected_source(spark: SparkSession, data_dir: str, source_file: str | None = None) -> DataFrame:
+    """Reload one accepted source into a loaded table; only its month's rows and days change."""
+    wh = loaded_warehouse(spark, data_dir, "reload")
+    path = source_file or _corrected_path(spark, data_dir)
+    raw = ingest_plan.RawInputs.from_folder(spark, data_dir)
+    ingest_plan.load_deliveries(spark, raw, _read(spark, data_dir, tables.TRIP_FILES), wh,
+                                force_paths=[path])
+    return read_trips(spark, wh)
+
+
+# ---------------------------------------------------------------- exports
+
+def _insert_dates(spark: SparkSession, wh: Warehouse):
+    row = read_trips_stored(spark, wh).agg(F.min("inserted_at").cast("date").alias("lo"),
+                                           F.max("inserted_at").cast("date").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def daily_export(spark: SparkSession, data_dir: str, export_date: dt.date | None = None) -> DataFrame:
+    """Export the trips inserted on ``export_date`` (default: the latest insertion date)."""
+    from tripline.operators import export
+    wh = loaded_warehouse(spark, data_dir)
+    if export_date is None:
+        export_date = _insert_dates(spark, wh)[1]
+    target = wh.path("exports")
+    rows = export.export_rows(read_trips_stored(spark, wh), export_date, export_date)
+    export.replace_dates(spark, rows, target, export_date, export_date)
+    return spark.read.parquet(target).where(F.col("export_date") == F.lit(export_date)) \
+        .select(*export.EXPORT_COLUMNS)
+
+
+def export_backfill(spark: SparkSession, data_dir: str, first_date: dt.date | None = None,
+                    last_date: dt.date | None = None) -> DataFrame:
+    """Re-export every date of the range (default: all insertion dates); no key twice."""
+    from tripline.operators import export
+    wh = loaded_warehouse(spark, data_dir)
+    lo, hi = _insert_dates(spark, wh)
+    first_date, last_date = first_date or lo, last_date or hi
+    target = wh.path("exports")
+    rows = export.export_rows(read_trips_stored(spark, wh), first_date, last_date)
+    export.replace_dates(spark, rows, target, first_date, last_date)
+    lo_lit, hi_lit = F.lit(first_date), F.lit(last_date)
+    return (spark.read.parquet(target).where(F.col("export_date").between(lo_lit, hi_lit))
+            .select(*export.EXPORT_COLUMNS))
+
+
+def export_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripline.operators import export
+    return export.day_counts(read_trips_stored(spark, loaded_warehouse(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- staged CSV
+
+def stage_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage all normalized rows as CSV folders per source month; read them back."""
+    from tripline.sources import staged
+    wh = Warehouse(warehouse_for(spark, data_dir, "staged"))
+    staged.write_staged(normalize_all_layouts(spark, data_dir), wh.path("stage"))
+    return staged.read_staged(spark, wh.path("stage")).select(*CANONICAL_NAMES, "source_month")
+
+
+def load_staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load staged CSV into a trip table: coerce, drop incomplete, quarantine unknown zones."""
+    from tripline.plans.staged_load import load_staged
+    stage_trips_csv(spark, data_dir)
+    wh = Warehouse(warehouse_for(spark, data_dir, "staged"))
+    load_staged(spark, wh, wh.path("stage"), _read(spark, data_dir, tables.ZONE_LOOKUP),
+                _read(spark, data_dir, tables.TRIP_FILES))
+    return read_trips(spark, wh).select(*CANONICAL_NAMES, "source_month")
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: raw rows read and cleaned rows loaded."""
+    read_counts = None
+    for name in (tables.MODERN, tables.TRIPS_2009, tables.TRIPS_2010):
+        part = _read(spark, data_dir, name).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_read"))
+        read_counts = part if read_counts is None else read_counts.unionByName(part)
+    read_counts = read_counts.groupBy("source_file").agg(F.sum("rows_read").alias("rows_read"))
+    loaded = (read_trips_stored(spark, loaded_warehouse(spark, data_dir))
+              .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded")))
+    return (read_counts.join(loaded, "source_file", "left")
+            .select("source_file", F.col("rows_read").cast("bigint"),
+                    F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded")))
+
+
+# ---------------------------------------------------------------- database
+
+def _database_url(spark: SparkSession, data_dir: str) -> str:
+    """An embedded in-memory database private to this process (for runs without a server)."""
+    import re
+    slug = re.sub(r"[^A-Za-z0-9]+", "_", data_dir)[-40:]
+    return f"jdbc:derby:memory:tripline_{spark.sparkContext.applicationId.replace('-', '_')}_{slug};create=true"
+
+
+def bulk_load_database(spark: SparkSession, data_dir: str, url: str | None = None,
+                       table: str = "trip") -> DataFrame:
+    """Load every source month into the database table (one commit per month); read it back."""
+    from tripline.sources import database
+    url = url or _database_url(spark, data_dir)
+    database.write_trips(spark, ingest_trips(spark, data_dir), url, table)
+    return database.read_trips(spark, url, table, "2009-01-01 00:00:00", "2023-04-01 00:00:00")
+
+
+def read_trip_table_from_database(spark: SparkSession, data_dir: str, url: str | None = None,
+                                  table: str = "trip", partitions: int = 8,
+                                  lower: str = "2009-01-01 00:00:00",
+                                  upper: str = "2023-04-01 00:00:00") -> DataFrame:
+    """Read the database table back in ``partitions`` parallel pickup-time ranges."""
+    from tripline.sources import database
+    url = url or _database_url(spark, data_dir)
+    database.create_trip_table(spark, url, table)
+    held = database.read_trips(spark, url, table, lower, upper, 1).limit(1).count()
+    if held == 0:
+        database.write_trips(spark, ingest_trips(spark, data_dir), url, table)
+    return database.read_trips(spark, url, table, lower, upper, partitions)
+
+
+# ---------------------------------------------------------------- streams over the trip table
+
+def _stream_aggregates(spark: SparkSession, data_dir: str) -> Warehouse:
+    from tripline.streaming.aggregates_stream import run_aggregate_stream
+    wh = loaded_warehouse(spark, data_dir)
+    target = Warehouse(wh.path("stream_aggregates"))
+    run_aggregate_stream(spark, wh, target, target.path("_checkpoint"))
+    return target
+
+
+def stream_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pickup summary kept by a stream over the trip table's files."""
+    return read_summary(spark, _stream_aggregates(spark, data_dir))
+
+
+def stream_distance_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily distance sketches kept by a stream over the trip table's files."""
+    return read_sketches(spark, _stream_aggregates(spark, data_dir))
+
+
+def stream_pickup_summary_watermarked(spark: SparkSession, data_dir: str, lateness: str = "1 day") -> DataFrame:
+    """Daily pickup summary emitted once per closed one-day window under a watermark."""
+    from tripline.streaming.aggregates_stream import start_watermarked_summary
+    wh = loaded_warehouse(spark, data_dir)
+    out = wh.path("stream_watermarked")
+    query = start_watermarked_summary(spark, wh, out, wh.path("stream_watermarked_checkpoint"), lateness)
+    query.awaitTermination()
+    schema = T.StructType([f for f in read_summary(spark, wh).schema.fields])
+    return spark.read.schema(schema).parquet(out)
+
+
+# ---------------------------------------------------------------- statements of the results
+
+# DuckDB statements over the raw tables (registered as views under their
+# names) stating what some jobs return; tests compare the jobs with them.
+FILTER_KNOWN_ZONES_SQL = """
+SELECT * FROM yellow_trips
+WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND PULocationID <= 263 AND DOLocationID <= 263
+"""
+
+FILTER_PICKUP_WINDOW_SQL = """
+SELECT * FROM yellow_trips
+WHERE tpep_pickup_datetime BETWEEN TIMESTAMP '2009-01-01 00:00:00' AND TIMESTAMP '2023-03-31 00:00:00'
+"""
+
+FILTER_SERVICE_ZONE_SQL = "SELECT * FROM zone_lookup WHERE service_zone = 'Yellow Zone'"
+
+NORMALIZE_MODERN_SQL = """
+SELECT CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS trip_distance,
+       CASE WHEN isnan(fare_amount) THEN NULL ELSE fare_amount END AS fare_amount,
+       CASE WHEN isnan(passenger_count) THEN NULL ELSE CAST(trunc(passenger_count) AS INTEGER) END AS passenger_count,
+       CAST(PULocationID AS INTEGER) AS PULocationID,
+       CAST(DOLocationID AS INTEGER) AS DOLocationID,
+       date_trunc('second', tpep_pickup_datetime) AS pickup_datetime,
+       date_trunc('second', tpep_dropoff_datetime) AS dropoff_datetime
+FROM yellow_trips
+WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND PULocationID <= 263 AND DOLocationID <= 263
+  AND tpep_pickup_datetime BETWEEN TIMESTAMP '2009-01-01 00:00:00' AND TIMESTAMP '2023-03-31 00:00:00'
+"""
+
+ENRICH_ZONES_SQL = """
+SELECT s.OBJECTID, s.LocationID, l.Borough, l.Zone, l.service_zone
+FROM zone_shapes s LEFT JOIN zone_lookup l ON s.LocationID = l.LocationID
+"""
+
+MISSING_MONTHS_SQL = """
+WITH months AS (
+  SELECT strftime(m, '%Y-%m') AS source_month
+  FROM generate_series(DATE '2009-01-01', DATE '2023-03-01', INTERVAL 1 MONTH) t(m)),
+accepted AS (
+  SELECT regexp_extract(path, '_([0-9]{4}-(0[1-9]|1[0-2]))\\.parquet$', 1) AS source_month
+  FROM trip_files
+  WHERE path LIKE '%.parquet'
+    AND regexp_matches(path, '(^|/)(Pre2011|Post2011)/[^/]*_[0-9]{4}-(0[1-9]|1[0-2])\\.parquet$')
+    AND (regexp_extract(path, '([^/]+)/[^/]+$', 1) = 'Post2011'
+         OR substr(regexp_extract(path, '_([0-9]{4})-[0-9]{2}\\.parquet$', 1), 1, 4) IN ('2009', '2010')))
+SELECT source_month FROM months WHERE source_month NOT IN (SELECT source_month FROM accepted)
+"""
+
+CHECK_LOCATION_CONSTRAINTS_SQL = """
+SELECT 'null_id' AS rule, CAST(NULL AS BIGINT) AS LocationID, 'LocationID' AS column_name,
+       CAST(NULL AS VARCHAR) AS value
+FROM zone_lookup WHERE LocationID IS NULL
+UNION ALL
+SELECT 'repeated_id', LocationID, 'LocationID', CAST(LocationID AS VARCHAR)
+FROM zone_lookup WHERE LocationID IS NOT NULL GROUP BY LocationID HAVING count(*) > 1
+UNION ALL
+SELECT 'too_long', LocationID, c, v
+FROM (SELECT LocationID, 'Borough' AS c, Borough AS v FROM zone_lookup
+      UNION ALL SELECT LocationID, 'Zone', Zone FROM zone_lookup
+      UNION ALL SELECT LocationID, 'service_zone', service_zone FROM zone_lookup)
+WHERE length(v) > 50
+"""
+
+ORACLE_SQL = {
+    "filter_known_zones": FILTER_KNOWN_ZONES_SQL,
+    "filter_pickup_window": FILTER_PICKUP_WINDOW_SQL,
+    "filter_service_zone": FILTER_SERVICE_ZONE_SQL,
+    "normalize_modern_trips": NORMALIZE_MODERN_SQL,
+    "enrich_zones": ENRICH_ZONES_SQL,
+    "missing_months": MISSING_MONTHS_SQL,
+    "check_location_constraints": CHECK_LOCATION_CONSTRAINTS_SQL,
+}

@@ -79,6 +79,13 @@ class RawInputs:
         return cls(*[tables.read_table(spark, data_dir, name) for name in names])
 
 
+class LoadInterrupted(RuntimeError):
+    """Raised by ``load_deliveries(stop_after=...)`` to rehearse a stop at a given step."""
+
+
+STEPS = ("stage", "journal", "replace", "refresh", "ledger")
+
+
 @dataclass
 class LoadResult:
     batch_id: str | None
@@ -134,7 +141,7 @@ def cleaned_rows(raw: RawInputs, paths: list[str], index: ZoneIndex, location: D
         chunk_start("pickup_datetime", chunk_days).alias("chunk_start"))
 
 
-def pending_sources(spark: SparkSession, deliveries: DataFrame, wh: Warehouse):
+def pending_sources(spark: SparkSession, deliveries: DataFrame, wh: Warehouse, force_paths=()):
     """Accepted paths of months that have a delivery not yet in the ledger.
 
     Returns (months, month_paths) where month_paths has path, layout,
@@ -147,6 +154,8 @@ def pending_sources(spark: SparkSession, deliveries: DataFrame, wh: Warehouse):
     pending = accepted.join(
         ledger.select("path", F.col("delivery_id").alias("latest_delivery_id")),
         ["path", "latest_delivery_id"], "left_anti")
+    if force_paths:
+        pending = pending.unionByName(accepted.where(F.col("path").isin(list(force_paths))))
     months = sorted(r["source_month"] for r in pending.select("source_month").distinct().collect())
     if not months:
         return months, None
@@ -179,16 +188,29 @@ def _journal_days(spark: SparkSession, wh: Warehouse) -> tuple[set, list]:
 
 
 def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame, wh: Warehouse,
-                    chunk_days: int = config.CHUNK_DAYS, index: ZoneIndex | None = None) -> LoadResult:
-    """Load every month with an unloaded delivery among ``deliveries`` (see module doc)."""
+                    chunk_days: int = config.CHUNK_DAYS, index: ZoneIndex | None = None,
+                    force_paths=(), stop_after: str | None = None,
+                    rejected_mode: str = "overwrite") -> LoadResult:
+    """Load every month with an unloaded delivery among ``deliveries`` (see module doc).
+
+    ``force_paths`` reloads the months of these accepted paths even when the
+    ledger holds their delivery (a corrected file). ``stop_after`` names a
+    step of ``STEPS`` after which the run stops with ``LoadInterrupted``,
+    to rehearse restarts. ``rejected_mode`` 'append' keeps earlier rejected
+    paths, as a stream of delivery batches needs.
+    """
+    def checkpoint(step: str) -> None:
+        if stop_after == step:
+            raise LoadInterrupted(f"load stopped after step {step}")
+
     with _step("location"):
         location = load_location(spark, raw.lookup, wh)
     with _step("rejected"):
         found = discover_trip_files(deliveries)
         (found.where(F.col("status") == "rejected").select("path", "reason", "last_delivered_at")
-         .coalesce(1).write.mode("overwrite").parquet(wh.rejected))
+         .coalesce(1).write.mode(rejected_mode).parquet(wh.rejected))
     with _step("pending"):
-        months, month_paths = pending_sources(spark, deliveries, wh)
+        months, month_paths = pending_sources(spark, deliveries, wh, force_paths)
         old_days, old_journals = _journal_days(spark, wh)
     if not months:
         if old_days:
@@ -210,6 +232,7 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
         cleaned_rows(raw, paths, index, location, month_paths, chunk_days) \
             .write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
+    checkpoint("stage")
 
     # 5. journal of touched days: old rows of these months and the new rows.
     with _step("journal"):
@@ -219,6 +242,7 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
         journal = f"{wh.journal}/{batch_id}"
         spark.createDataFrame([(d,) for d in sorted(touched)], "d date").coalesce(1) \
             .write.mode("overwrite").parquet(journal)
+    checkpoint("journal")
 
     # 6. replace each pending month's folders, whole, by a staged copy.
     with _step("replace"):
@@ -235,27 +259,41 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
         new_root, old_root = swap.staging_folder(wh.path("_swap"), "quarantine")
         bad.repartition("source_month").write.mode("overwrite").partitionBy("source_month").parquet(new_root)
         swap.swap_in(spark, wh.quarantine, new_root, old_root, names)
+    checkpoint("replace")
 
     # 7. aggregates of the touched days.
     with _step("refresh"):
         refresh.refresh_days(spark, wh, touched, chunk_days)
+    checkpoint("refresh")
 
     # 8. ledger last, then the journal and staging folders this run wrote.
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ledger_rows = [(r["path"], r["delivery_id"], r["source_month"], r["layout"], r["inserted_at"],
                     batch_id, now) for r in paths_info]
     spark.createDataFrame(ledger_rows, LEDGER).coalesce(1).write.mode("append").parquet(wh.ledger)
+    checkpoint("ledger")
     for folder in old_journals + [journal, staging]:
         storage.delete(spark, folder)
     return LoadResult(batch_id, months, len(paths), len(touched))
 
 
-def ingest(spark: SparkSession, raw: RawInputs, deliveries: DataFrame, wh: Warehouse,
-           chunk_days: int = config.CHUNK_DAYS) -> DataFrame:
-    """Run a load and return the trip table."""
-    load_deliveries(spark, raw, deliveries, wh, chunk_days)
-    from tripline.plans.warehouse import read_trips
-    return read_trips(spark, wh)
+def load_in_delivery_order(spark: SparkSession, raw: RawInputs, log: DataFrame, wh: Warehouse,
+                           period: str = "year", chunk_days: int = config.CHUNK_DAYS) -> list[LoadResult]:
+    """Replay the delivery log in order of delivery, one load per ``period`` of deliveries.
+
+    Each load sees the log up to the end of its period, so late files,
+    stray dates and corrected re-deliveries arrive in their historical order
+    and every load refreshes only the days it touches.
+    """
+    unit = {"year": "yyyy", "month": "yyyy-MM"}[period]
+    cuts = sorted(r["p"] for r in log.select(F.date_format("delivered_at", unit).alias("p"))
+                  .distinct().collect())
+    index = build_zone_index(prepare_zones(raw.shapes, raw.lookup))
+    results = []
+    for cut in cuts:
+        upto = log.where(F.date_format("delivered_at", unit) <= cut)
+        results.append(load_deliveries(spark, raw, upto, wh, chunk_days, index=index))
+    return results
 
 
 def empty_quarantine(spark: SparkSession) -> DataFrame:

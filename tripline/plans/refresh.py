@@ -65,14 +65,19 @@ def _replace_days(spark: SparkSession, wh: Warehouse, fresh: DataFrame, table: s
 
 
 def refresh_days(spark: SparkSession, wh: Warehouse, days, width_days: int = config.CHUNK_DAYS,
-                 sketch_k: int = config.SKETCH_K) -> int:
-    """Recompute the summary and sketch rows of ``days`` (``datetime.date`` values)."""
+                 sketch_k: int = config.SKETCH_K, target: Warehouse | None = None) -> int:
+    """Recompute the summary and sketch rows of ``days`` (``datetime.date`` values).
+
+    Trips are read from ``wh``; the aggregates are written to ``target``
+    (default ``wh``), so a second maintainer can keep its own copy.
+    """
     days = sorted(set(days))
     if not days:
         return 0
+    out = target or wh
     rows = trips_on_days(spark, wh, days, width_days)
-    _replace_days(spark, wh, pickup_daily_summary(rows), wh.summary, "summary", SUMMARY_STORED, days)
-    _replace_days(spark, wh, daily_sketches(rows, sketch_k), wh.sketches, "sketches", SKETCH_STORED, days)
+    _replace_days(spark, out, pickup_daily_summary(rows), out.summary, "summary", SUMMARY_STORED, days)
+    _replace_days(spark, out, daily_sketches(rows, sketch_k), out.sketches, "sketches", SKETCH_STORED, days)
     return len(days)
 
 
