@@ -123,7 +123,8 @@ def trip_key(*parts) -> F.Column:
 
 
 def cleaned_rows(raw: RawInputs, paths: list[str], index: ZoneIndex, location: DataFrame,
-                 month_paths: DataFrame, chunk_days: int = config.CHUNK_DAYS) -> DataFrame:
+                 month_paths: DataFrame, chunk_days: int = config.CHUNK_DAYS,
+                 month_path_rows: int | None = None) -> DataFrame:
     """Normalized, complete rows of the given paths with reason, inserted_at and keys."""
     def only(df: DataFrame) -> DataFrame:
         return _with_row_identity(df).where(F.col("source_file").isin(paths))
@@ -132,7 +133,7 @@ def cleaned_rows(raw: RawInputs, paths: list[str], index: ZoneIndex, location: D
                          keep=("source_file", "_file", "_row"), with_objects=True)
     rows = drop_incomplete(rows)
     stamped = rows.join(broadcast_if_small(month_paths.select(
-        F.col("path").alias("source_file"), "inserted_at")), "source_file")
+        F.col("path").alias("source_file"), "inserted_at"), rows=month_path_rows), "source_file")
     tagged = tag_unknown_zones(stamped, location)
     return tagged.select(
         *CANONICAL_NAMES, "inserted_at",
@@ -229,7 +230,8 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
     # 4. stage the batch once; later steps read the staged files.
     staging = f"{wh.staging}/{batch_id}"
     with _step("stage"):
-        cleaned_rows(raw, paths, index, location, month_paths, chunk_days) \
+        known_paths = spark.createDataFrame(paths_info, month_paths.schema)
+        cleaned_rows(raw, paths, index, location, known_paths, chunk_days, len(paths_info)) \
             .write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     checkpoint("stage")

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import config
-from tripline.functions.timefn import day_start
 from tripline.operators.quantiles import daily_sketches
 from tripline.operators.rollups import pickup_daily_summary
 from tripline.plans import swap
@@ -30,20 +29,21 @@ def chunk_of(day: dt.date, width_days: int = config.CHUNK_DAYS) -> dt.date:
     return EPOCH + dt.timedelta(days=((day - EPOCH).days // width_days) * width_days)
 
 
-def chunk_filter(days, width_days: int = config.CHUNK_DAYS) -> F.Column:
-    """Partition predicate selecting the chunks that hold ``days`` (pruned at planning)."""
-    chunks = sorted({chunk_of(d, width_days) for d in days})
-    return F.col("chunk_start").isin([F.lit(f"{c} 00:00:00").cast("timestamp_ntz") for c in chunks])
+def in_days(expr: str, days) -> F.Column:
+    """``expr IN (...)`` over midnight timestamp literals, built as one SQL expression."""
+    values = ", ".join(f"TIMESTAMP_NTZ '{d} 00:00:00'" for d in sorted(set(days)))
+    return F.expr(f"{expr} IN ({values})")
 
 
-def _day_literals(days):
-    return [F.lit(f"{d} 00:00:00").cast("timestamp_ntz") for d in sorted(days)]
+def chunk_filter(days, width_days: int = config.CHUNK_DAYS) -> F.Column:
+    """Partition predicate selecting the chunks that hold ``days`` (pruned at planning)."""
+    return in_days("chunk_start", {chunk_of(d, width_days) for d in days})
 
 
 def trips_on_days(spark: SparkSession, wh: Warehouse, days, width_days: int = config.CHUNK_DAYS) -> DataFrame:
     """Trip rows whose pickup day is one of ``days``."""
     trips = read_trips_stored(spark, wh).where(chunk_filter(days, width_days))
-    return trips.where(day_start("pickup_datetime").isin(_day_literals(days)))
+    return trips.where(in_days("CAST(CAST(pickup_datetime AS DATE) AS TIMESTAMP_NTZ)", days))
 
 
 def month_of(column: str = "day") -> F.Column:
@@ -56,7 +56,7 @@ def _replace_days(spark: SparkSession, wh: Warehouse, fresh: DataFrame, table: s
     months = sorted({d.strftime("%Y-%m") for d in days})
     swap.recover(spark, table, wh.path("_swap"), name)
     live = read_or_empty(spark, table, schema)
-    kept = live.where(F.col("m").isin(months) & ~F.col("day").isin(_day_literals(days)))
+    kept = live.where(F.col("m").isin(months) & ~in_days("day", days))
     columns = [f.name for f in schema.fields]
     content = fresh.withColumn("m", month_of("day")).select(*columns).unionByName(kept.select(*columns))
     new_root, old_root = swap.staging_folder(wh.path("_swap"), name)

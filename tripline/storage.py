@@ -23,13 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one data file."""
-    if not exists(spark, path):
-        return False
+    """True when ``path`` holds a data file or a partition folder (one listing call)."""
     fs, hpath = _fs(spark, path)
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
+    if not fs.exists(hpath):
+        return False
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
         if not name.startswith(("_", ".")):
             return True
     return False
