@@ -24,8 +24,12 @@ from tripline.plans.warehouse import (COMPACTED, TRIP_STORED, Warehouse, read_or
 from tripline.schemas import TRIP_TABLE_COLUMNS
 from tripline.session import broadcast_if_small
 
-CLUSTER_ORDER = [F.col("PULocationID"), F.col("DOLocationID"),
-                 F.col("pickup_datetime").desc(), F.col("dropoff_datetime").desc()]
+
+def cluster_order():
+    """Order of rows inside a leaf: zone pair, then both times descending."""
+    return [F.col("PULocationID"), F.col("DOLocationID"),
+            F.col("pickup_datetime").desc(), F.col("dropoff_datetime").desc()]
+
 
 LEAF_REPORT = T.StructType([
     T.StructField("chunk", T.StringType()),
@@ -79,7 +83,7 @@ def write_clustered(df: DataFrame, path: str, partitions: int | None = None) ->
     Range partitioning on (leaf, order keys) splits a large leaf over several
     tasks while keeping its files in order, so no single task holds a hot leaf.
     """
-    keys = [F.col("source_month"), F.col("chunk_start")] + CLUSTER_ORDER
+    keys = [F.col("source_month"), F.col("chunk_start")] + cluster_order()
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
      .write.mode("overwrite").option("compression", "zstd")
