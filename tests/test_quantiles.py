@@ -90,3 +90,13 @@ def test_daily_sketches_meet_rank_bound(spark):
 def test_unknown_horizon_is_rejected(spark):
     with pytest.raises(ValueError):
         quantiles.percentile_by_horizon(_frame(spark, [1.0]), "fortnight")
+
+
+def test_sketch_hint_gives_the_same_exact_value(spark):
+    rng = random.Random(11)
+    values = [round(rng.uniform(0, 40), 2) for _ in range(5000)] + [None] * 10
+    rows = [(ts("2021-03-0%d 08:00:00" % (1 + i % 5)), v) for i, v in enumerate(values)]
+    trips = spark.createDataFrame(rows, "pickup_datetime timestamp_ntz, trip_distance double")
+    sketches = quantiles.daily_sketches(trips)
+    for p in (0.1, 0.9, 0.999):
+        assert quantiles.exact_percentile(trips, p=p, sketches=sketches) == quantiles.exact_percentile(trips, p=p)

@@ -42,3 +42,6 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 # Grid cell size, in degrees, of the zone index used by the spatial join.
 GRID_CELL_DEGREES = 0.01
+
+# Largest number of rows in one Parquet file of the trip table.
+TRIP_ROWS_PER_FILE = 5_000_000

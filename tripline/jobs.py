@@ -37,12 +37,22 @@ def _yellow_index(spark: SparkSession, data_dir: str) -> zones.ZoneIndex:
     return zones.build_zone_index(prepared)
 
 
+_LOADED: set = set()
+
+
 def loaded_warehouse(spark: SparkSession, data_dir: str, job: str = "main") -> Warehouse:
-    """The warehouse of ``data_dir`` with every delivered file loaded."""
+    """The warehouse of ``data_dir`` with every delivered file loaded.
+
+    A session loads each folder once; later jobs of the session reuse the
+    table without checking the delivery log again. Call
+    ``tripline.plans.ingest.load_deliveries`` to pick up new deliveries.
+    """
     apply_settings(spark)
     wh = Warehouse(warehouse_for(spark, data_dir, job))
-    raw = ingest_plan.RawInputs.from_folder(spark, data_dir)
-    ingest_plan.load_deliveries(spark, raw, _read(spark, data_dir, tables.TRIP_FILES), wh)
+    if wh.root not in _LOADED:
+        raw = ingest_plan.RawInputs.from_folder(spark, data_dir)
+        ingest_plan.load_deliveries(spark, raw, _read(spark, data_dir, tables.TRIP_FILES), wh)
+        _LOADED.add(wh.root)
     return wh
 
 
@@ -256,22 +266,27 @@ def distance_percentile_by_horizon(spark: SparkSession, data_dir: str, horizons=
     return out
 
 
+def _exact_p(spark: SparkSession, data_dir: str, p: float):
+    """Exact percentile of the trip table's distances, searched within the sketches' range."""
+    wh = loaded_warehouse(spark, data_dir)
+    trips = read_trips(spark, wh)
+    return trips, quantiles.exact_percentile(trips, "trip_distance", p, sketches=read_sketches(spark, wh))
+
+
 def distance_p90_exact(spark: SparkSession, data_dir: str, p: float = config.DEFAULT_PERCENTILE) -> DataFrame:
-    n, value = quantiles.exact_percentile(ingest_trips(spark, data_dir), "trip_distance", p)
+    _, (n, value) = _exact_p(spark, data_dir, p)
     return quantiles.percentile_row(spark, n, value)
 
 
 def trips_above_p90_exact(spark: SparkSession, data_dir: str,
                           p: float = config.DEFAULT_PERCENTILE) -> DataFrame:
-    trips = ingest_trips(spark, data_dir)
-    _, value = quantiles.exact_percentile(trips, "trip_distance", p)
+    trips, (_, value) = _exact_p(spark, data_dir, p)
     return quantiles.rows_above(trips, value)
 
 
 def long_trips_by_pickup_zone(spark: SparkSession, data_dir: str,
                               p: float = config.DEFAULT_PERCENTILE) -> DataFrame:
-    trips = ingest_trips(spark, data_dir)
-    _, value = quantiles.exact_percentile(trips, "trip_distance", p)
+    trips, (_, value) = _exact_p(spark, data_dir, p)
     return quantiles.long_trips_by_zone(trips, value)
 
 
@@ -360,8 +375,12 @@ def _corrected_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def reload_corrected_source(spark: SparkSession, data_dir: str, source_file: str | None = None) -> DataFrame:
-    """Reload one accepted source into a loaded table; only its month's rows and days change."""
-    wh = loaded_warehouse(spark, data_dir, "reload")
+    """Reload one accepted source into the loaded table; only its month's rows and days change.
+
+    The tables hold each source's latest content, so the reloaded table equals
+    the loaded one; the reload costs one month's work.
+    """
+    wh = loaded_warehouse(spark, data_dir)
     path = source_file or _corrected_path(spark, data_dir)
     raw = ingest_plan.RawInputs.from_folder(spark, data_dir)
     ingest_plan.load_deliveries(spark, raw, _read(spark, data_dir, tables.TRIP_FILES), wh,

@@ -36,14 +36,13 @@ def replace_dates(spark: SparkSession, rows: DataFrame, target: str, first_date:
     Dates of the range without rows lose their partition; dates outside the
     range are left as they were.
     """
-    (rows.repartition("export_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "export_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("export_date").parquet(target))
-    filled = {r["export_date"] for r in rows.select("export_date").distinct().collect()}
-    day = first_date
-    while day <= last_date:
-        if day not in filled:
-            storage.delete(spark, f"{target}/export_date={day}")
-        day += dt.timedelta(days=1)
+    filled = {str(r["export_date"]) for r in rows.select("export_date").distinct().collect()}
+    for name in storage.list_dirs(spark, target):
+        day = name.split("=", 1)[1] if name.startswith("export_date=") else None
+        if day and str(first_date) <= day <= str(last_date) and day not in filled:
+            storage.delete(spark, f"{target}/{name}")
 
 
 def append_unseen(rows: DataFrame, existing: DataFrame | None, target: str) -> DataFrame:

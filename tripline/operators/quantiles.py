@@ -76,6 +76,34 @@ def _count_range(values: DataFrame, lo: float | None, hi: float | None):
     return values.where(cond)
 
 
+def _locate(values: DataFrame, rank: int, lo, hi, below: int, read_limit: int, buckets: int) -> float:
+    """Value at ``rank`` given that [lo, hi] holds it and ``below`` values lie under lo."""
+    while True:
+        window = _count_range(values, lo, hi)
+        stats = window.agg(F.count("v").alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx")).first()
+        if stats["c"] == 0:
+            raise RuntimeError("rank outside the value range")
+        if stats["mn"] == stats["mx"]:
+            return float(stats["mn"])
+        if stats["c"] <= read_limit:
+            # bounded read: at most read_limit doubles, sorted by Spark
+            got = [r["v"] for r in window.orderBy("v").select("v").collect()]
+            return float(got[rank - below])
+        mn, mx = float(stats["mn"]), float(stats["mx"])
+        width = (mx - mn) / buckets
+        bucket = F.least(F.floor((F.col("v") - mn) / width), F.lit(buckets - 1)) \
+            if width > 0 and math.isfinite(width) else F.lit(0)
+        hist = (window.groupBy(bucket.alias("b"))
+                .agg(F.count("v").alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
+                .orderBy("b").collect())
+        acc = below
+        for row in hist:
+            if acc + row["c"] > rank:
+                lo, hi, below = float(row["mn"]), float(row["mx"]), acc
+                break
+            acc += row["c"]
+
+
 def select_ranks(values: DataFrame, ranks: list[int], read_limit: int = 200_000,
                  buckets: int = 1024) -> dict[int, float]:
     """Exact values at 0-based ``ranks`` of the non-NULL column ``v`` sorted ascending.
@@ -84,56 +112,55 @@ def select_ranks(values: DataFrame, ranks: list[int], read_limit: int = 200_000,
     the bucket holding the rank (with its true min and max) becomes the next
     range. A range that holds at most ``read_limit`` values is read sorted.
     """
-    out = {}
-    for rank in sorted(set(ranks)):
-        lo, hi, below = None, None, 0
-        while True:
-            window = _count_range(values, lo, hi)
-            stats = window.agg(F.count("v").alias("c"), F.min("v").alias("mn"),
-                               F.max("v").alias("mx")).first()
-            if stats["c"] == 0:
-                raise RuntimeError("rank outside the value range")
-            if stats["mn"] == stats["mx"]:
-                out[rank] = float(stats["mn"])
-                break
-            if stats["c"] <= read_limit:
-                # bounded read: at most read_limit doubles
-                got = [r["v"] for r in window.orderBy("v").select("v").collect()]
-                out[rank] = float(got[rank - below])
-                break
-            mn, mx = float(stats["mn"]), float(stats["mx"])
-            width = (mx - mn) / buckets
-            bucket = F.least(F.floor((F.col("v") - mn) / width), F.lit(buckets - 1)) \
-                if width > 0 and math.isfinite(width) else F.lit(0)
-            hist = (window.groupBy(bucket.alias("b"))
-                    .agg(F.count("v").alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
-                    .orderBy("b").collect())
-            acc = below
-            for row in hist:
-                if acc + row["c"] > rank:
-                    lo, hi = float(row["mn"]), float(row["mx"])
-                    below = acc
-                    break
-                acc += row["c"]
-    return out
+    return {r: _locate(values, r, None, None, 0, read_limit, buckets) for r in sorted(set(ranks))}
+
+
+def _ranks_for(n: int, p: float):
+    h = p * (n - 1)
+    i = int(math.floor(h))
+    f = h - i
+    return i, f, [i] + ([i + 1] if f > 0 and i + 1 < n else [])
 
 
 def exact_percentile(trips: DataFrame, column: str = "trip_distance",
-                     p: float = config.DEFAULT_PERCENTILE):
+                     p: float = config.DEFAULT_PERCENTILE, sketches: DataFrame | None = None,
+                     read_limit: int = 200_000):
     """(n, value): linear-interpolated p-percentile of the non-NULL values, copies counted.
 
     With h = p (n - 1), i = floor(h), f = h - i, the value is
-    v[i] + f (v[i+1] - v[i]); NULL when n = 0.
+    v[i] + f (v[i+1] - v[i]); NULL when n = 0. When daily ``sketches`` of the
+    same values are given, their merged quantiles at p -/+ 0.02 give a value
+    range that one counting pass verifies (it also counts n exactly); if the
+    range holds the ranks and few enough values, one small sorted read
+    finishes. Otherwise, or without sketches, the histogram search runs.
     """
     values = trips.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
+    got = None
+    if sketches is not None:
+        merged = merge_sketches(sketches)
+        bounds = merged.select(sketch_quantile("sketch", "n", max(p - 0.02, 0.0)).alias("lo"),
+                               sketch_quantile("sketch", "n", min(p + 0.02, 1.0)).alias("hi")).first()
+        lo, hi = bounds["lo"], bounds["hi"]
+        if lo is None or hi is None:
+            n = values.count()
+        else:
+            c = values.agg(F.count("v").alias("n"), F.count(F.when(F.col("v") < lo, 1)).alias("below"),
+                           F.count(F.when(F.col("v").between(lo, hi), 1)).alias("inside")).first()
+            n = c["n"]
+            if n > 0:
+                i, f, wanted = _ranks_for(n, p)
+                if c["below"] <= wanted[0] and wanted[-1] < c["below"] + c["inside"] <= c["below"] + read_limit:
+                    # bounded read: the verified range holds at most read_limit values
+                    window = [r["v"] for r in _count_range(values, float(lo), float(hi))
+                              .orderBy("v").select("v").collect()]
+                    got = {r: float(window[r - c["below"]]) for r in wanted}
+    else:
+        n = values.count()
     if n == 0:
         return 0, None
-    h = p * (n - 1)
-    i = int(math.floor(h))
-    f = h - i
-    wanted = [i] + ([i + 1] if f > 0 and i + 1 < n else [])
-    got = select_ranks(values, wanted)
+    i, f, wanted = _ranks_for(n, p)
+    if got is None:
+        got = select_ranks(values, wanted, read_limit)
     if len(wanted) == 1:
         return n, got[i]
     return n, got[i] + f * (got[i + 1] - got[i])

@@ -204,21 +204,23 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
         if stop_after == step:
             raise LoadInterrupted(f"load stopped after step {step}")
 
-    with _step("location"):
-        location = load_location(spark, raw.lookup, wh)
-    with _step("rejected"):
-        found = discover_trip_files(deliveries)
-        (found.where(F.col("status") == "rejected").select("path", "reason", "last_delivered_at")
-         .coalesce(1).write.mode(rejected_mode).parquet(wh.rejected))
     with _step("pending"):
         months, month_paths = pending_sources(spark, deliveries, wh, force_paths)
         old_days, old_journals = _journal_days(spark, wh)
-    if not months:
+    if not months and rejected_mode == "overwrite" and storage.is_table(spark, wh.location):
         if old_days:
             refresh.refresh_days(spark, wh, old_days, chunk_days)
             for folder in old_journals:
                 storage.delete(spark, folder)
         return LoadResult(None, [], 0, len(old_days))
+    with _step("location"):
+        location = load_location(spark, raw.lookup, wh)
+    with _step("rejected"):
+        found = discover_trip_files(deliveries)
+        (found.where(F.col("status") == "rejected").select("path", "reason", "last_delivered_at")
+         .coalesce(1).write.mode(rejected_mode).parquet(wh.rejected))
+    if not months:
+        return LoadResult(None, [], 0, 0)
 
     batch_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
     # Small driver-side list: one entry per delivered path of the pending months.
@@ -254,12 +256,14 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
         names = [f"source_month={m}" for m in months]
         swap.recover(spark, wh.trips, wh.path("_swap"), "trips")
         new_root, old_root = swap.staging_folder(wh.path("_swap"), "trips")
-        (good.repartition("source_month", "chunk_start").write.mode("overwrite")
+        # REBALANCE lets AQE split a hot leaf over several tasks and merge small ones.
+        (good.hint("rebalance", "source_month", "chunk_start").write.mode("overwrite")
+         .option("maxRecordsPerFile", config.TRIP_ROWS_PER_FILE)
          .partitionBy("source_month", "chunk_start").parquet(new_root))
         swap.swap_in(spark, wh.trips, new_root, old_root, names)
         swap.recover(spark, wh.quarantine, wh.path("_swap"), "quarantine")
         new_root, old_root = swap.staging_folder(wh.path("_swap"), "quarantine")
-        bad.repartition("source_month").write.mode("overwrite").partitionBy("source_month").parquet(new_root)
+        bad.hint("rebalance", "source_month").write.mode("overwrite").partitionBy("source_month").parquet(new_root)
         swap.swap_in(spark, wh.quarantine, new_root, old_root, names)
     checkpoint("replace")
 

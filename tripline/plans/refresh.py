@@ -60,7 +60,7 @@ def _replace_days(spark: SparkSession, wh: Warehouse, fresh: DataFrame, table: s
     columns = [f.name for f in schema.fields]
     content = fresh.withColumn("m", month_of("day")).select(*columns).unionByName(kept.select(*columns))
     new_root, old_root = swap.staging_folder(wh.path("_swap"), name)
-    content.repartition("m").write.mode("overwrite").partitionBy("m").parquet(new_root)
+    content.hint("rebalance", "m").write.mode("overwrite").partitionBy("m").parquet(new_root)
     swap.swap_in(spark, table, new_root, old_root, [f"m={m}" for m in months])
 
 

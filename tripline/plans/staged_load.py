@@ -52,7 +52,7 @@ def load_staged(spark: SparkSession, wh: Warehouse, stage_root: str, lookup: Dat
         "source_month", "chunk_start")
     swap.recover(spark, wh.trips, wh.path("_swap"), "trips")
     new_root, old_root = swap.staging_folder(wh.path("_swap"), "trips")
-    (good.repartition("source_month", "chunk_start").write.mode("overwrite")
+    (good.hint("rebalance", "source_month", "chunk_start").write.mode("overwrite")
      .partitionBy("source_month", "chunk_start").parquet(new_root))
     swap.swap_in(spark, wh.trips, new_root, old_root, names)
 
@@ -60,7 +60,7 @@ def load_staged(spark: SparkSession, wh: Warehouse, stage_root: str, lookup: Dat
         .select(*[f.name for f in QUARANTINE_STORED.fields])
     swap.recover(spark, wh.quarantine, wh.path("_swap"), "quarantine")
     new_root, old_root = swap.staging_folder(wh.path("_swap"), "quarantine")
-    bad.repartition("source_month").write.mode("overwrite").partitionBy("source_month").parquet(new_root)
+    bad.hint("rebalance", "source_month").write.mode("overwrite").partitionBy("source_month").parquet(new_root)
     swap.swap_in(spark, wh.quarantine, new_root, old_root, names)
 
     report = (staged.groupBy("staged_file", "source_month")

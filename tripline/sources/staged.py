@@ -24,7 +24,7 @@ def write_staged(df: DataFrame, root: str, max_rows: int = config.STAGED_ROWS_PE
     ``max_rows`` rows, no header, the seven columns in canonical order, times
     as 'yyyy-MM-dd HH:mm:ss' and NULL as an empty field.
     """
-    (df.select(*CANONICAL_NAMES, "source_month").repartition("source_month")
+    (df.select(*CANONICAL_NAMES, "source_month").hint("rebalance", "source_month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("header", "false").option("maxRecordsPerFile", max_rows)
      .option("timestampNTZFormat", TEXT_TIMESTAMP_FORMAT)
