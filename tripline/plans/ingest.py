@@ -41,7 +41,7 @@ from tripline import config, storage
 from tripline.functions.timefn import chunk_start
 from tripline.operators.filters import drop_incomplete
 from tripline.operators.normalize import normalize_all
-from tripline.operators.quality import check_location_key, tag_unknown_zones
+from tripline.operators.quality import check_location_key, location_violations, tag_unknown_zones
 from tripline.operators.zones import ZoneIndex, build_zone_index, prepare_zones
 from tripline.plans import refresh, swap
 from tripline.plans.warehouse import (LEDGER, QUARANTINE_STORED, Warehouse, month_filter,
@@ -104,6 +104,8 @@ def load_location(spark: SparkSession, lookup: DataFrame, wh: Warehouse) -> Data
     location = lookup.select(F.col("LocationID").cast("int").alias("LocationID"),
                              "Borough", "Zone", "service_zone")
     location.coalesce(1).write.mode("overwrite").parquet(wh.location)
+    # Texts over the length limit are kept whole and reported next to the table.
+    location_violations(lookup).coalesce(1).write.mode("overwrite").parquet(wh.path("location_report"))
     return spark.read.schema(LOCATION).parquet(wh.location)
 
 
