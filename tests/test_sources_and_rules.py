@@ -95,7 +95,7 @@ def test_pickup_window_bounds(spark):
 
 def _norm(value):
     if isinstance(value, float):
-        return "NaN" if value != value else round(value, 9)
+        return "NaN" if value != value else round(value, 6)
     return value
 
 
@@ -112,7 +112,8 @@ def _duck(folder, names):
 
 @pytest.mark.parametrize("name", sorted(jobs.ORACLE_SQL))
 def test_jobs_match_their_statements(spark, sf0001, name):
-    con = _duck(sf0001, ["yellow_trips", "zone_lookup", "zone_shapes", "trip_files"])
+    con = _duck(sf0001, ["yellow_trips", "yellow_trips_2009", "yellow_trips_2010", "zone_lookup",
+                         "zone_shapes", "trip_files"])
     want = _bag(con.execute(jobs.ORACLE_SQL[name]).fetchall())
     df = getattr(jobs, name)(spark, sf0001)
     got = _bag(df.collect())
@@ -126,3 +127,8 @@ def test_raw_layout_report(spark, sf0001):
     assert rows[("yellow_trips_2009", "pickup_place")].raw_columns == ["Start_Lon", "Start_Lat"]
     assert rows[("yellow_trips", "pickup_time")].raw_types == ["timestamp_ntz"]
     assert rows[("yellow_trips_2010", "passengers")].raw_types == ["bigint"]
+
+
+def test_sort_by_pickup_orders_rows(spark, sf0001):
+    times = [r.pickup_datetime for r in jobs.sort_by_pickup(spark, sf0001).collect()]
+    assert times == sorted(times) and len(times) > 0

@@ -598,3 +598,113 @@ ORACLE_SQL = {
     "missing_months": MISSING_MONTHS_SQL,
     "check_location_constraints": CHECK_LOCATION_CONSTRAINTS_SQL,
 }
+
+
+def _trip_table_sql() -> str:
+    """The DuckDB statement of the loaded trip table, with the projection constants filled in."""
+    import os
+    proj = geo.NY_LONG_ISLAND_FEET
+    e, n, big_f, rho0 = proj.constants()
+    with open(os.path.join(os.path.dirname(__file__), "trip_table.sql"), encoding="utf-8") as fh:
+        text = fh.read()
+    return text.format(e=repr(e), n=repr(n), af=repr(proj.semi_major_m * big_f), rho0=repr(rho0),
+                       fe=repr(proj.false_easting), unit=repr(proj.unit_m), lon0=repr(proj.origin_lon),
+                       tol=repr(geo.EDGE_TOLERANCE))
+
+
+TRIP_COLUMNS_SQL = ("trip_distance, fare_amount, passenger_count, PULocationID, DOLocationID, "
+                    "pickup_datetime, dropoff_datetime")
+TRIP_TABLE_SQL = _trip_table_sql()
+LOADED_TRIPS_SQL = TRIP_TABLE_SQL + f"SELECT {TRIP_COLUMNS_SQL}, source_month, inserted_at FROM trip"
+DAILY_SUMMARY_SQL = TRIP_TABLE_SQL + """
+SELECT PULocationID, CAST(CAST(pickup_datetime AS DATE) AS TIMESTAMP) AS day,
+       avg(passenger_count) AS avg_passenger_count, min(passenger_count) AS min_passenger_count,
+       max(passenger_count) AS max_passenger_count, avg(fare_amount) AS avg_fare_amount,
+       min(fare_amount) AS min_fare_amount, max(fare_amount) AS max_fare_amount,
+       CAST(count(*) AS BIGINT) AS num_trips
+FROM trip GROUP BY 1, 2"""
+LOCATION_SUMMARY_SQL = TRIP_TABLE_SQL + """
+SELECT PULocationID, avg(passenger_count), min(passenger_count), max(passenger_count),
+       avg(fare_amount), min(fare_amount), max(fare_amount), CAST(count(*) AS BIGINT)
+FROM trip GROUP BY 1"""
+EXACT_P90_SQL = TRIP_TABLE_SQL + "SELECT CAST(count(trip_distance) AS BIGINT), quantile_cont(trip_distance, 0.9) FROM trip"
+ABOVE_EXACT_P90_SQL = TRIP_TABLE_SQL + f"""
+SELECT {TRIP_COLUMNS_SQL}, source_month, inserted_at FROM trip
+WHERE trip_distance > (SELECT quantile_cont(trip_distance, 0.9) FROM trip)"""
+LONG_TRIPS_BY_ZONE_SQL = TRIP_TABLE_SQL + """
+SELECT PULocationID, CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE trip_distance > t) AS BIGINT),
+       CAST(count(*) FILTER (WHERE trip_distance > t) AS DOUBLE) / count(*)
+FROM trip, (SELECT quantile_cont(trip_distance, 0.9) AS t FROM trip) GROUP BY PULocationID"""
+NAMED_SUMMARY_SQL = TRIP_TABLE_SQL + """
+SELECT s.PULocationID, s.day, l.Borough, l.Zone, s.a, s.b, s.c, s.d, s.e, s.f, s.g
+FROM (SELECT PULocationID, CAST(CAST(pickup_datetime AS DATE) AS TIMESTAMP) AS day,
+             avg(passenger_count) a, min(passenger_count) b, max(passenger_count) c, avg(fare_amount) d,
+             min(fare_amount) e, max(fare_amount) f, CAST(count(*) AS BIGINT) g
+      FROM trip GROUP BY 1, 2) s LEFT JOIN zone_lookup l ON l.LocationID = s.PULocationID"""
+DAY_COUNTS_SQL = TRIP_TABLE_SQL + """
+SELECT CAST(inserted_at AS DATE), CAST(count(*) AS BIGINT), CAST(count(DISTINCT source_month) AS BIGINT)
+FROM trip GROUP BY 1"""
+LOAD_AUDIT_SQL = TRIP_TABLE_SQL + """
+SELECT r.source_file, CAST(r.n AS BIGINT), CAST(coalesce(t.n, 0) AS BIGINT)
+FROM (SELECT source_file, count(*) AS n FROM (SELECT source_file FROM yellow_trips UNION ALL
+      SELECT source_file FROM yellow_trips_2009 UNION ALL SELECT source_file FROM yellow_trips_2010)
+      GROUP BY 1) r
+LEFT JOIN (SELECT source_file, count(*) AS n FROM trip GROUP BY 1) t USING (source_file)"""
+CHUNK_START_SQL = ("CAST(DATE '1970-01-01' + INTERVAL (7 * CAST(floor(datediff('day', DATE '1970-01-01', "
+                   "CAST(pickup_datetime AS DATE)) / 7) AS BIGINT)) DAY AS TIMESTAMP)")
+PARTITIONED_TRIPS_SQL = TRIP_TABLE_SQL + f"""
+SELECT {TRIP_COLUMNS_SQL}, source_month, inserted_at, {CHUNK_START_SQL} AS chunk_start FROM trip"""
+TRIP_CHUNKS_SQL = TRIP_TABLE_SQL + f"""
+SELECT {CHUNK_START_SQL} AS chunk_start, source_month, CAST(count(*) AS BIGINT),
+       min(pickup_datetime), max(pickup_datetime) FROM trip GROUP BY 1, 2"""
+TIME_RANGE_SQL = TRIP_TABLE_SQL + f"""
+SELECT {TRIP_COLUMNS_SQL}, source_month, inserted_at FROM trip
+WHERE pickup_datetime >= TIMESTAMP '2015-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2015-07-01 00:00:00'"""
+NORMALIZED_ROWS_SQL = TRIP_TABLE_SQL + f"SELECT {TRIP_COLUMNS_SQL}, source_month FROM normalized"
+COMPLETE_ROWS_SQL = TRIP_TABLE_SQL + f"SELECT {TRIP_COLUMNS_SQL}, source_month FROM complete"
+STAGED_LOAD_SQL = TRIP_TABLE_SQL + f"SELECT {TRIP_COLUMNS_SQL}, source_month FROM trip"
+QUARANTINE_SQL = TRIP_TABLE_SQL + f"""
+SELECT {TRIP_COLUMNS_SQL}, source_month,
+       CASE WHEN PULocationID NOT IN (SELECT LocationID FROM zone_lookup) THEN 'unknown_pickup_zone'
+            ELSE 'unknown_dropoff_zone' END
+FROM complete
+WHERE PULocationID NOT IN (SELECT LocationID FROM zone_lookup) OR DOLocationID NOT IN (SELECT LocationID FROM zone_lookup)"""
+FOREIGN_KEYS_SQL = TRIP_TABLE_SQL + """
+SELECT 'PULocationID', PULocationID, CAST(count(*) AS BIGINT) FROM complete
+WHERE PULocationID IS NOT NULL AND PULocationID NOT IN (SELECT LocationID FROM zone_lookup) GROUP BY 2
+UNION ALL
+SELECT 'DOLocationID', DOLocationID, CAST(count(*) AS BIGINT) FROM complete
+WHERE DOLocationID IS NOT NULL AND DOLocationID NOT IN (SELECT LocationID FROM zone_lookup) GROUP BY 2"""
+
+ORACLE_SQL.update({
+    "ingest_trips": LOADED_TRIPS_SQL,
+    "reload_corrected_source": LOADED_TRIPS_SQL,
+    "sort_by_pickup": LOADED_TRIPS_SQL,
+    "bulk_load_database": LOADED_TRIPS_SQL,
+    "read_trip_table_from_database": LOADED_TRIPS_SQL,
+    "pickup_daily_summary": DAILY_SUMMARY_SQL,
+    "refresh_daily_aggregates": DAILY_SUMMARY_SQL,
+    "stream_daily_aggregates": DAILY_SUMMARY_SQL,
+    "pickup_location_summary": LOCATION_SUMMARY_SQL,
+    "pickup_daily_summary_named": NAMED_SUMMARY_SQL,
+    "distance_p90_exact": EXACT_P90_SQL,
+    "trips_above_p90_exact": ABOVE_EXACT_P90_SQL,
+    "long_trips_by_pickup_zone": LONG_TRIPS_BY_ZONE_SQL,
+    "export_day_counts": DAY_COUNTS_SQL,
+    "load_audit": LOAD_AUDIT_SQL,
+    "write_time_partitioned": PARTITIONED_TRIPS_SQL,
+    "list_trip_chunks": TRIP_CHUNKS_SQL,
+    "trips_in_time_range": TIME_RANGE_SQL,
+    "normalize_all_layouts": NORMALIZED_ROWS_SQL,
+    "stage_trips_csv": NORMALIZED_ROWS_SQL,
+    "drop_incomplete_trips": COMPLETE_ROWS_SQL,
+    "load_staged_trips": STAGED_LOAD_SQL,
+    "quarantine_invalid_trips": QUARANTINE_SQL,
+    "check_trip_foreign_keys": FOREIGN_KEYS_SQL,
+})
+
+ORACLE_SQL.update({
+    "validate_trip_schema": TRIP_TABLE_SQL + f"SELECT {TRIP_COLUMNS_SQL} FROM normalized",
+    "write_clustered": PARTITIONED_TRIPS_SQL,
+    "load_zone_dimension": "SELECT CAST(LocationID AS INTEGER), Borough, Zone, service_zone FROM zone_lookup",
+})
