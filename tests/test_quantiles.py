@@ -100,3 +100,28 @@ def test_sketch_hint_gives_the_same_exact_value(spark):
     sketches = quantiles.daily_sketches(trips)
     for p in (0.1, 0.9, 0.999):
         assert quantiles.exact_percentile(trips, p=p, sketches=sketches) == quantiles.exact_percentile(trips, p=p)
+
+
+def test_maintained_sketches_meet_the_bound_on_real_tables(spark, sf0001):
+    from collections import defaultdict
+
+    from tripline import jobs
+    values = defaultdict(list)
+    for r in jobs.ingest_trips(spark, sf0001).select("pickup_datetime", "trip_distance").collect():
+        if r.trip_distance is not None:
+            values[r.pickup_datetime.date()].append(r.trip_distance)
+    sketches = jobs.distance_daily_sketch(spark, sf0001)
+    probes = sketches.select("day", "n", *[quantiles.sketch_quantile("sketch", "n", p).alias(f"q{int(p * 100)}")
+                                          for p in (0.1, 0.5, 0.9)]).collect()
+    assert len(probes) > 100
+    for row in probes:
+        day_values = values.get(row.day.date(), [])
+        assert row.n == len(day_values)
+        for p in (0.1, 0.5, 0.9):
+            q = row[f"q{int(p * 100)}"]
+            assert (q is None) == (row.n == 0)
+            if q is not None:
+                assert _rank_ok(day_values, q, p)
+    merged = jobs.distance_p90_threshold(spark, sf0001).first()
+    everything = [v for vs in values.values() for v in vs]
+    assert merged.n == len(everything) and _rank_ok(everything, merged.p90, 0.9)

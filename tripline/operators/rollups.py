@@ -16,7 +16,8 @@ from tripline.schemas import SUMMARY_COLUMNS
 from tripline.session import broadcast_if_small
 
 
-def _measures():
+def summary_measures():
+    """The aggregate columns of the pickup summaries."""
     return [F.avg("passenger_count").cast("double").alias("avg_passenger_count"),
             F.min("passenger_count").alias("min_passenger_count"),
             F.max("passenger_count").alias("max_passenger_count"),
@@ -29,12 +30,12 @@ def _measures():
 def pickup_daily_summary(trips: DataFrame) -> DataFrame:
     """One row per pickup zone and calendar day (midnight, no time zone)."""
     return (trips.groupBy("PULocationID", day_start("pickup_datetime").alias("day"))
-            .agg(*_measures()).select(*SUMMARY_COLUMNS))
+            .agg(*summary_measures()).select(*SUMMARY_COLUMNS))
 
 
 def pickup_location_summary(trips: DataFrame) -> DataFrame:
     """One row per pickup zone over all days."""
-    return trips.groupBy("PULocationID").agg(*_measures())
+    return trips.groupBy("PULocationID").agg(*summary_measures())
 
 
 def round_summary(summary: DataFrame, digits: int = 2) -> DataFrame:
