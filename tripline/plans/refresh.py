@@ -11,17 +11,16 @@ longer have trips lose their rows; other months are not touched.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline import config, storage
-from tripline.operators.rollups import summary_measures
+from tripline import config
+from tripline.operators.quantiles import daily_sketches
+from tripline.operators.rollups import pickup_daily_summary
 from tripline.plans import swap
 from tripline.plans.warehouse import (SKETCH_STORED, SUMMARY_STORED, Warehouse, read_or_empty,
                                       read_trips_stored)
-from tripline.schemas import SUMMARY_COLUMNS
 
 EPOCH = dt.date(1970, 1, 1)
 
@@ -77,21 +76,11 @@ def refresh_days(spark: SparkSession, wh: Warehouse, days, width_days: int = con
         return 0
     out = target or wh
     rows = trips_on_days(spark, wh, days, width_days)
-    # One scan of the trips: per pickup zone and day, the summary measures plus a
-    # partial distance sketch. The small result is staged once; the daily sketch is
-    # the merge of a day's zone sketches (KLL sketches merge within their bound).
-    staged = f"{out.staging}/refresh-{uuid.uuid4().hex[:12]}"
-    (rows.groupBy("PULocationID", F.col("pickup_datetime").cast("date").cast("timestamp_ntz").alias("day"))
-     .agg(*summary_measures(), F.count("trip_distance").alias("n"),
-          F.expr(f"kll_sketch_agg_double(trip_distance, {int(sketch_k)})").alias("sketch"))
-     .write.mode("overwrite").parquet(staged))
-    zone_days = spark.read.parquet(staged)
-    summary = zone_days.select(*SUMMARY_COLUMNS)
-    sketches = zone_days.groupBy("day").agg(F.sum("n").cast("bigint").alias("n"),
-                                            F.expr("kll_merge_agg_double(sketch)").alias("sketch"))
-    _replace_days(spark, out, summary, out.summary, "summary", SUMMARY_STORED, days)
-    _replace_days(spark, out, sketches, out.sketches, "sketches", SKETCH_STORED, days)
-    storage.delete(spark, staged)
+    # Two column-pruned scans of the touched chunks: one per table. A single scan
+    # with per-zone partial sketches would build one k = 4096 sketch per zone and
+    # day, which costs more than the second scan saves.
+    _replace_days(spark, out, pickup_daily_summary(rows), out.summary, "summary", SUMMARY_STORED, days)
+    _replace_days(spark, out, daily_sketches(rows, sketch_k), out.sketches, "sketches", SKETCH_STORED, days)
     return len(days)
 
 
