@@ -132,3 +132,29 @@ def test_raw_layout_report(spark, sf0001):
 def test_sort_by_pickup_orders_rows(spark, sf0001):
     times = [r.pickup_datetime for r in jobs.sort_by_pickup(spark, sf0001).collect()]
     assert times == sorted(times) and len(times) > 0
+
+
+def test_location_load_fails_without_writing(spark, scratch):
+    import os
+
+    from tripline.plans.ingest import load_location
+    from tripline.plans.warehouse import Warehouse
+    lookup = spark.createDataFrame([(1, "A", "Z", "Yellow Zone"), (1, "B", "Z", "Boro Zone")],
+                                   "LocationID bigint, Borough string, Zone string, service_zone string")
+    wh = Warehouse(f"{scratch}/wh")
+    with pytest.raises(ValueError, match="repeats"):
+        load_location(spark, lookup, wh)
+    assert not os.path.exists(wh.location)
+
+
+def test_degree_wkt_parses_back_to_the_reprojected_vertices(spark, sf0001):
+    from tripline.operators import zones
+    text = jobs.zone_shapes_to_wkt(spark, sf0001)
+    again = {(r.OBJECTID, r.part, r.ring, r.vertex): (r.x, r.y) for r in zones.zone_vertices(text).collect()}
+    want = {(r.OBJECTID, r.part, r.ring, r.vertex): (r.lon, r.lat)
+            for r in jobs.reproject_zone_shapes(spark, sf0001).collect()}
+    assert again.keys() == want.keys()
+    assert max(max(abs(a[0] - b[0]), abs(a[1] - b[1])) for a, b in
+               ((again[k], want[k]) for k in want)) <= 1e-7
+    kinds = {r.wkt.split(" ", 1)[0] for r in text.collect()}
+    assert kinds == {"POLYGON", "MULTIPOLYGON"}
