@@ -157,3 +157,25 @@ def test_streams_end_like_the_batch_load(world):
     run_aggregate_stream(spark, streamed, target, f"{scratch}/ckpt_aggregates", files_per_batch=2)
     run_aggregate_stream(spark, streamed, target, f"{scratch}/ckpt_aggregates", files_per_batch=2)
     assert bag(read_summary(spark, target)) == bag(rollups.pickup_daily_summary(read_trips(spark, wh)))
+
+
+def test_aggregate_stream_follows_a_corrected_source(spark, scratch):
+    from test_ingest import FEB, JAN, Y2009, Y2010, modern_rows
+    folder = write_raw(spark, f"{scratch}/raw")
+    wh = Warehouse(f"{scratch}/wh")
+    _load(spark, folder, wh)
+    target = Warehouse(f"{scratch}/stream_aggregates")
+    checkpoint = f"{scratch}/ckpt"
+    run_aggregate_stream(spark, wh, target, checkpoint)
+    assert ts("2011-01-31 00:00:00") in {r.day for r in read_summary(spark, target).collect()}
+    # February is delivered again without its stray January trip (made-up correction).
+    fixed = [r for r in modern_rows() if not (r[8] == FEB and r[1] == ts("2011-01-31 23:59:00"))]
+    log = [(1, JAN, ts("2011-03-01 00:00:00"), 10), (2, FEB, ts("2011-04-01 00:00:00"), 10),
+           (3, Y2010, ts("2010-05-01 00:00:00"), 10), (4, Y2009, ts("2009-07-01 00:00:00"), 10),
+           (7, FEB, ts("2011-06-01 00:00:00"), 11)]
+    write_raw(spark, folder, modern=fixed, log=log)
+    _load(spark, folder, wh)
+    run_aggregate_stream(spark, wh, target, checkpoint)          # restart from the checkpoint
+    days = {r.day for r in read_summary(spark, target).collect()}
+    assert ts("2011-01-31 00:00:00") not in days
+    assert bag(read_summary(spark, target)) == bag(rollups.pickup_daily_summary(read_trips(spark, wh)))
