@@ -145,14 +145,14 @@ def test_rerun_changes_nothing(loaded):
 @pytest.mark.parametrize("step", ingest.STEPS)
 def test_stop_at_any_step_then_restart(spark, scratch, step):
     folder = write_raw(spark, f"{scratch}/raw")
-    reference = Warehouse(f"{scratch}/reference")
-    _load(spark, folder, reference)
+    expected = Warehouse(f"{scratch}/expected")
+    _load(spark, folder, expected)
     wh = Warehouse(f"{scratch}/wh")
     with pytest.raises(ingest.LoadInterrupted):
         _load(spark, folder, wh, stop_after=step)
     _load(spark, folder, wh)
-    assert bag(read_trips_stored(spark, wh)) == bag(read_trips_stored(spark, reference))
-    assert bag(read_summary(spark, wh)) == bag(read_summary(spark, reference))
+    assert bag(read_trips_stored(spark, wh)) == bag(read_trips_stored(spark, expected))
+    assert bag(read_summary(spark, wh)) == bag(read_summary(spark, expected))
 
 
 def test_corrected_delivery_replaces_only_its_source(loaded):
