@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tripline.llm.common import doubles, words_of
 
 BUCKETS = 1 << 15
-MIN_SCORE = -0.25
+PRIOR = 16  # n-grams per bucket drawn from the corpus before the trusted ones
+MIN_SCORE = -0.065
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 TRUSTED_ROWS = 20_000  # trusted documents whose text is used at most; their ids are broadcast
@@ -54,12 +55,13 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: s
     good, raw = (sum(c[i] for c in counts.values()) for i in (0, 1))
     if not good:
         return [0.0] * buckets
-    # Each trusted count is smoothed by one expected draw of the corpus multinomial per bucket on average.
+    # Buckets with few trusted n-grams lean on the corpus, so that rare words count for little.
+    prior = PRIOR * buckets
     ratios = []
     for b in range(buckets):
         g, r = counts.get(b, (0, 0))
         corpus = (r + 1) / (raw + buckets)
-        ratios.append(math.log((g + buckets * corpus) / (good + buckets)) - math.log(corpus))
+        ratios.append(math.log((g + prior * corpus) / (good + prior)) - math.log(corpus))
     return ratios
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.llm import decontamination, quality_rules, simhash
+from tripline.llm import decontamination, line_templates, quality_rules, secrets, simhash
 from tripline.llm.common import table
 
 
@@ -38,3 +38,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template other documents repeat."""
+    docs = table(spark, data_dir, "documents")
+    return line_templates.drop_recurring_lines(docs).select("doc_id", "text", "dropped_lines")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, by pattern and by randomness."""
+    found = secrets.find_secrets(table(spark, data_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{secrets.KINDS[k]}")
+              for k in range(3)]
+    return found.select("doc_id", *counts, F.sha2(secrets.spans_text("base"), 256).alias("base_sha256"),
+                        secrets.spans_text("spans").alias("spans"))
