@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.llm import decontamination, line_templates, quality_rules, secrets, simhash
-from tripline.llm.common import table
+from tripline.llm import (
+    decontamination,
+    discriminant,
+    language_id,
+    line_templates,
+    pseudonyms,
+    quality_rules,
+    secrets,
+    sentencepiece_viterbi,
+    simhash,
+)
+from tripline.llm.common import stored, table
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +66,40 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
               for k in range(3)]
     return found.select("doc_id", *counts, F.sha2(secrets.spans_text("base"), 256).alias("base_sha256"),
                         secrets.spans_text("spans").alias("spans"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality; a fifth of the ids is held out of the fit."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    docs = stored(table(spark, data_dir, "documents").select(
+        "doc_id", (remainder == 0).alias("held_out"), discriminant.statistics(F.col("text")).alias("features")),
+        "statistics")
+    labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = discriminant.fit(docs.where("NOT held_out").join(labels, "doc_id"))
+    return discriminant.with_scores(docs, model).select(
+        "doc_id", F.coalesce(remainder == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def documents_with_pseudonyms(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with pseudonyms for personal data.
+
+    Without a ``key`` a random one is drawn, so pseudonyms can't be linked between runs.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.replace_personal_data(docs, key or os.urandom(32))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, with words learned from the documents."""
+    return language_id.identify(table(spark, data_dir, "pages"), table(spark, data_dir, "documents"))
+
+
+def token_ids(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """SentencePiece token ids of every document, and whether they decode to its text."""
+    return sentencepiece_viterbi.encoded(table(spark, data_dir, "documents").select("doc_id", "text"),
+                                         model_file or default_model()).drop("text")
+
+
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
