@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tripline.llm.common import words_of
 from tripline.llm.quality_rules import let
 
-N_STATISTICS = 10
+N_STATISTICS = 9
+PADDING = 120.0
 SHRINK_POOLED = 0.1
 SHRINK_DIAGONAL = 0.05
 
@@ -27,15 +28,18 @@ SHRINK_DIAGONAL = 0.05
 def statistics(text: Column) -> Column:
     """Transformed statistics of a text as array<double>; finite for null and empty texts too."""
     body = F.coalesce(text, F.lit(""))
-    size = F.length(body).cast("double") + 1
+    size = F.length(body).cast("double")
 
     def share(pattern: str) -> Column:
-        """Square root of the share of characters, which evens out the spread of rare ones."""
-        return F.sqrt((size - 1 - F.length(F.regexp_replace(body, pattern, ""))) / size)
+        """Square root of the share of characters, which evens out the spread of rare ones.
+
+        Short texts count as if ``PADDING`` more characters had none, or one sign would mark them.
+        """
+        return F.sqrt((size - F.length(F.regexp_replace(body, pattern, ""))) / (size + PADDING))
 
     def of_words(words: Column) -> Column:
-        n = F.size(words) + 1.0
-        return F.array(F.log(n), F.log(size / n), F.log(F.size(F.array_distinct(words)) + 1.0) / F.log(n + 1))
+        n = F.size(words) + PADDING / 6
+        return F.array(F.log((size + PADDING) / n), F.log(F.size(F.array_distinct(words)) + PADDING / 6) / F.log(n))
 
     lines = let(F.split(body, "\n"), lambda x: F.size(F.array_distinct(x)) / F.size(x))
     return F.concat(let(words_of(body), of_words), F.array(
