@@ -38,7 +38,7 @@ STAGED_ROWS_PER_FILE = 100_000
 MAX_TEXT_LENGTH = 50
 
 # A table may be broadcast to every task only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 # Grid cell size, in degrees, of the zone index used by the spatial join.
 GRID_CELL_DEGREES = 0.01

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripline import config
+from tripline import config, storage
 from tripline.functions import geo
 from tripline.functions.timefn import ntz
 from tripline.operators import filters, normalize, quality, quantiles, rollups, zones
@@ -40,16 +40,15 @@ def _yellow_index(spark: SparkSession, data_dir: str) -> zones.ZoneIndex:
 _LOADED: set = set()
 
 
-def loaded_warehouse(spark: SparkSession, data_dir: str, job: str = "main") -> Warehouse:
+def loaded_warehouse(spark: SparkSession, data_dir: str, job: str = "main", check: bool = False) -> Warehouse:
     """The warehouse of ``data_dir`` with every delivered file loaded.
 
     A session loads each folder once; later jobs of the session reuse the
-    table without checking the delivery log again. Call
-    ``tripline.plans.ingest.load_deliveries`` to pick up new deliveries.
+    table. With ``check`` the delivery log is read again for new deliveries.
     """
     apply_settings(spark)
     wh = Warehouse(warehouse_for(spark, data_dir, job))
-    if wh.root not in _LOADED:
+    if check or wh.root not in _LOADED:
         raw = ingest_plan.RawInputs.from_folder(spark, data_dir)
         ingest_plan.load_deliveries(spark, raw, _read(spark, data_dir, tables.TRIP_FILES), wh)
         _LOADED.add(wh.root)
@@ -203,16 +202,21 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trip table and rollups
 
-def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trips(spark, loaded_warehouse(spark, data_dir))
 
 
+def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip table, after loading whatever the delivery log holds that it lacks."""
+    return read_trips(spark, loaded_warehouse(spark, data_dir, check=True))
+
+
 def pickup_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summary(spark, loaded_warehouse(spark, data_dir))
 
 
 def pickup_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.pickup_location_summary(ingest_trips(spark, data_dir))
+    return rollups.pickup_location_summary(_trips(spark, data_dir))
 
 
 def round_pickup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +229,7 @@ def pickup_daily_summary_named(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_by_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_trips(spark, data_dir).orderBy("pickup_datetime")
+    return _trips(spark, data_dir).orderBy("pickup_datetime")
 
 
 def trips_in_time_range(spark: SparkSession, data_dir: str, start: str = "2015-01-01 00:00:00",
@@ -253,7 +257,7 @@ def distance_p90_threshold(spark: SparkSession, data_dir: str,
 
 def trips_above_p90(spark: SparkSession, data_dir: str, p: float = config.DEFAULT_PERCENTILE) -> DataFrame:
     threshold = distance_p90_threshold(spark, data_dir, p).first()["p90"]
-    return quantiles.rows_above(ingest_trips(spark, data_dir), threshold)
+    return quantiles.rows_above(_trips(spark, data_dir), threshold)
 
 
 def distance_percentile_by_horizon(spark: SparkSession, data_dir: str, horizons=("day", "week", "month"),
@@ -375,12 +379,12 @@ def _corrected_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def reload_corrected_source(spark: SparkSession, data_dir: str, source_file: str | None = None) -> DataFrame:
-    """Reload one accepted source into the loaded table; only its month's rows and days change.
+    """Reload one accepted source into a loaded table of its own; only its month's rows and days change.
 
     The tables hold each source's latest content, so the reloaded table equals
     the loaded one; the reload costs one month's work.
     """
-    wh = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir, "reload")
     path = source_file or _corrected_path(spark, data_dir)
     raw = ingest_plan.RawInputs.from_folder(spark, data_dir)
     ingest_plan.load_deliveries(spark, raw, _read(spark, data_dir, tables.TRIP_FILES), wh,
@@ -397,21 +401,24 @@ def _insert_dates(spark: SparkSession, wh: Warehouse):
 
 
 def daily_export(spark: SparkSession, data_dir: str, export_date: dt.date | None = None) -> DataFrame:
-    """Export the trips inserted on ``export_date`` (default: the latest insertion date)."""
+    """Export the trips inserted on ``export_date`` (default: the day before the run, in UTC)."""
     from tripline.operators import export
     wh = loaded_warehouse(spark, data_dir)
     if export_date is None:
-        export_date = _insert_dates(spark, wh)[1]
+        export_date = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
     target = wh.path("exports")
     rows = export.export_rows(read_trips_stored(spark, wh), export_date, export_date)
     export.replace_dates(spark, rows, target, export_date, export_date)
-    return spark.read.parquet(target).where(F.col("export_date") == F.lit(export_date)) \
+    return spark.read.schema(rows.schema).parquet(target).where(F.col("export_date") == F.lit(export_date)) \
         .select(*export.EXPORT_COLUMNS)
 
 
 def export_backfill(spark: SparkSession, data_dir: str, first_date: dt.date | None = None,
                     last_date: dt.date | None = None) -> DataFrame:
-    """Re-export every date of the range (default: all insertion dates); no key twice."""
+    """Re-export every date of the range (default: all insertion dates); no key twice.
+
+    The dated export is replaced; an append-only feed beside it gets the trips it has not had yet.
+    """
     from tripline.operators import export
     wh = loaded_warehouse(spark, data_dir)
     lo, hi = _insert_dates(spark, wh)
@@ -419,8 +426,11 @@ def export_backfill(spark: SparkSession, data_dir: str, first_date: dt.date | No
     target = wh.path("exports")
     rows = export.export_rows(read_trips_stored(spark, wh), first_date, last_date)
     export.replace_dates(spark, rows, target, first_date, last_date)
+    feed = wh.path("export_feed")
+    sent = spark.read.schema(rows.schema).parquet(feed) if storage.is_table(spark, feed) else None
+    export.append_unseen(rows, sent, feed)
     lo_lit, hi_lit = F.lit(first_date), F.lit(last_date)
-    return (spark.read.parquet(target).where(F.col("export_date").between(lo_lit, hi_lit))
+    return (spark.read.schema(rows.schema).parquet(target).where(F.col("export_date").between(lo_lit, hi_lit))
             .select(*export.EXPORT_COLUMNS))
 
 
@@ -477,7 +487,7 @@ def bulk_load_database(spark: SparkSession, data_dir: str, url: str | None = Non
     """Load every source month into the database table (one commit per month); read it back."""
     from tripline.sources import database
     url = url or _database_url(spark, data_dir)
-    database.write_trips(spark, ingest_trips(spark, data_dir), url, table)
+    database.write_trips(spark, _trips(spark, data_dir), url, table)
     return database.read_trips(spark, url, table, "2009-01-01 00:00:00", "2023-04-01 00:00:00")
 
 
@@ -491,7 +501,7 @@ def read_trip_table_from_database(spark: SparkSession, data_dir: str, url: str |
     database.create_trip_table(spark, url, table)
     held = database.read_trips(spark, url, table, lower, upper, 1).limit(1).count()
     if held == 0:
-        database.write_trips(spark, ingest_trips(spark, data_dir), url, table)
+        database.write_trips(spark, _trips(spark, data_dir), url, table)
     return database.read_trips(spark, url, table, lower, upper, partitions)
 
 

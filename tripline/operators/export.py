@@ -1,8 +1,8 @@
 """Daily exports of newly inserted trips, with stable keys and safe backfill.
 
-Every stored trip carries ``trip_key``: a hash of its delivered file, the
-raw row's position and the matched zone outlines, so identical trips get
-different keys and a rerun gives the same keys. ``inserted_at`` is the first
+Every stored trip carries ``trip_key``: a hash of its source month, its
+values and its number among equal trips, so identical trips get different
+keys and a redelivered file gives unchanged trips the same keys. ``inserted_at`` is the first
 delivery time of the trip's file and never moves, so a trip belongs to one
 export date for good. Replacing a date's partition, or appending only keys
 the target lacks, therefore never delivers a trip twice.

@@ -89,10 +89,14 @@ def _locate(values: DataFrame, rank: int, lo, hi, below: int, read_limit: int, b
             # bounded read: at most read_limit doubles, sorted by Spark
             got = [r["v"] for r in window.orderBy("v").select("v").collect()]
             return float(got[rank - below])
-        mn, mx = float(stats["mn"]), float(stats["mx"])
-        width = (mx - mn) / buckets
-        bucket = F.least(F.floor((F.col("v") - mn) / width), F.lit(buckets - 1)) \
-            if width > 0 and math.isfinite(width) else F.lit(0)
+        # Infinite values get buckets of their own; the finite ones share equal-width buckets.
+        finite = window.where(~F.col("v").isin(-math.inf, math.inf) & ~F.isnan("v"))
+        ends = finite.agg(F.min("v").alias("mn"), F.max("v").alias("mx")).first()
+        mn, mx = ends["mn"] or 0.0, ends["mx"] or 0.0
+        width = mx / buckets - mn / buckets
+        inside = F.least(F.floor(F.col("v") / width - mn / width), F.lit(buckets - 1)) if width > 0 else F.lit(0)
+        bucket = (F.when(F.isnan("v"), buckets + 1).when(F.col("v") == math.inf, buckets)
+                  .when(F.col("v") == -math.inf, -1).otherwise(inside))
         hist = (window.groupBy(bucket.alias("b"))
                 .agg(F.count("v").alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
                 .orderBy("b").collect())
@@ -104,15 +108,25 @@ def _locate(values: DataFrame, rank: int, lo, hi, below: int, read_limit: int, b
             acc += row["c"]
 
 
-def select_ranks(values: DataFrame, ranks: list[int], read_limit: int = 200_000,
-                 buckets: int = 1024) -> dict[int, float]:
+def select_ranks(values: DataFrame, ranks: list[int], read_limit: int = 200_000, buckets: int = 1024,
+                 lo: float | None = None, hi: float | None = None, below: int = 0) -> dict[int, float]:
     """Exact values at 0-based ``ranks`` of the non-NULL column ``v`` sorted ascending.
 
     Each pass counts the values per equal-width bucket of the current range;
     the bucket holding the rank (with its true min and max) becomes the next
     range. A range that holds at most ``read_limit`` values is read sorted.
+    [lo, hi] may name a range known to hold the ranks, with ``below`` values
+    under it. The value after a found rank takes one more pass, not a search.
     """
-    return {r: _locate(values, r, None, None, 0, read_limit, buckets) for r in sorted(set(ranks))}
+    found: dict[int, float] = {}
+    for r in sorted(set(ranks)):
+        if r - 1 in found:
+            v = found[r - 1]
+            after = values.agg(F.count(F.when(F.col("v") <= v, 1)), F.min(F.when(F.col("v") > v, F.col("v")))).first()
+            found[r] = v if after[0] > r else float(after[1])
+        else:
+            found[r] = _locate(values, r, lo, hi, below, read_limit, buckets)
+    return found
 
 
 def _ranks_for(n: int, p: float):
@@ -130,9 +144,9 @@ def exact_percentile(trips: DataFrame, column: str = "trip_distance",
     With h = p (n - 1), i = floor(h), f = h - i, the value is
     v[i] + f (v[i+1] - v[i]); NULL when n = 0. When daily ``sketches`` of the
     same values are given, their merged quantiles at p -/+ 0.02 give a value
-    range that one counting pass verifies (it also counts n exactly); if the
-    range holds the ranks and few enough values, one small sorted read
-    finishes. Otherwise, or without sketches, the histogram search runs.
+    range that one counting pass verifies (it also counts n exactly), and the
+    search starts from there. Otherwise, or without sketches, it starts from
+    the range of all values.
     """
     values = trips.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
     got = None
@@ -149,11 +163,8 @@ def exact_percentile(trips: DataFrame, column: str = "trip_distance",
             n = c["n"]
             if n > 0:
                 i, f, wanted = _ranks_for(n, p)
-                if c["below"] <= wanted[0] and wanted[-1] < c["below"] + c["inside"] <= c["below"] + read_limit:
-                    # bounded read: the verified range holds at most read_limit values
-                    window = [r["v"] for r in _count_range(values, float(lo), float(hi))
-                              .orderBy("v").select("v").collect()]
-                    got = {r: float(window[r - c["below"]]) for r in wanted}
+                if c["below"] <= wanted[0] and wanted[-1] < c["below"] + c["inside"]:
+                    got = select_ranks(values, wanted, read_limit, lo=float(lo), hi=float(hi), below=c["below"])
     else:
         n = values.count()
     if n == 0:

@@ -20,7 +20,7 @@ from tripline.functions.timefn import ntz
 from tripline.plans import swap
 from tripline.plans.refresh import chunk_of
 from tripline.plans.warehouse import (COMPACTED, TRIP_STORED, Warehouse, read_or_empty,
-                                      read_trips_stored)
+                                      read_ledger, read_trips_stored)
 from tripline.schemas import TRIP_TABLE_COLUMNS
 from tripline.session import broadcast_if_small
 
@@ -104,7 +104,11 @@ def compact(spark: SparkSession, wh: Warehouse, as_of: str | None = None, age_da
 
     A leaf qualifies for the age rule when chunk_start + width <= as_of - age.
     """
-    ledger = read_or_empty(spark, wh.compacted, COMPACTED)
+    swap.recover(spark, wh.trips, wh.path("_swap"), "trips")
+    # A month loaded again after its compaction has new files that are not compacted.
+    loaded = read_ledger(spark, wh).groupBy("source_month").agg(F.max("loaded_at").alias("loaded_at"))
+    ledger = (read_or_empty(spark, wh.compacted, COMPACTED).join(loaded, "source_month", "left")
+              .where("loaded_at IS NULL OR compacted_at > loaded_at"))
     leaves = list_chunks(spark, wh).select("chunk_start", "source_month", "rows")
     todo = leaves.join(ledger.select("chunk_start", "source_month"), ["chunk_start", "source_month"],
                        "left_anti")
@@ -123,7 +127,6 @@ def compact(spark: SparkSession, wh: Warehouse, as_of: str | None = None, age_da
     months = sorted({r["source_month"] for r in chosen})
     rows = (read_trips_stored(spark, wh).where(F.col("source_month").isin(months))
             .join(keys, ["chunk_start", "source_month"], "left_semi"))
-    swap.recover(spark, wh.trips, wh.path("_swap"), "trips")
     new_root, old_root = swap.staging_folder(wh.path("_swap"), "trips")
     write_clustered(rows, new_root)
     swap.swap_in(spark, wh.trips, new_root, old_root,

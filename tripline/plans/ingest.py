@@ -33,9 +33,8 @@ import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripline import config, storage
 from tripline.functions.timefn import chunk_start
@@ -45,7 +44,7 @@ from tripline.operators.quality import check_location_key, location_violations,
 from tripline.operators.zones import ZoneIndex, build_zone_index, prepare_zones
 from tripline.plans import refresh, swap
 from tripline.plans.warehouse import (LEDGER, QUARANTINE_STORED, Warehouse, month_filter,
-                                      read_ledger, read_or_empty, read_trips_stored)
+                                      read_ledger, read_trips_stored)
 from tripline.schemas import CANONICAL_NAMES, LOCATION
 from tripline.sources import tables
 from tripline.sources.delivery import discover_trip_files
@@ -109,37 +108,35 @@ def load_location(spark: SparkSession, lookup: DataFrame, wh: Warehouse) -> Data
     return spark.read.schema(LOCATION).parquet(wh.location)
 
 
-def _with_row_identity(raw: DataFrame) -> DataFrame:
-    """Add the raw row's file name and position: a stable identity for the trip key."""
-    return raw.select("*", F.col("_metadata.file_name").alias("_file"),
-                      F.col("_metadata.row_index").alias("_row"))
+def with_trip_keys(rows: DataFrame) -> DataFrame:
+    """Add ``trip_key``: a hash of the source month, the trip's values and its number among equal trips.
 
-
-def trip_key(*parts) -> F.Column:
-    """sha2 of the delivered file, the raw row's position and the matched outlines.
-
-    Identical trips differ in position, so they get different keys; the key
-    of a row is the same on every rerun over the same files.
+    Neither the order of a file's rows nor rows that a corrected file adds or
+    drops change the key of another trip. Equal trips are numbered among
+    themselves only, so no task holds more than they are.
     """
-    return F.sha2(F.concat_ws("|", *[F.coalesce(F.col(p).cast("string"), F.lit("")) for p in parts]), 256)
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("source_month", *CANONICAL_NAMES)]
+    content = F.sha2(F.concat_ws("|", *parts), 256)
+    number = F.row_number().over(Window.partitionBy("_content").orderBy("_content"))
+    return (rows.withColumn("_content", content).withColumn("_number", number)
+            .withColumn("trip_key", F.sha2(F.concat_ws("|", "_content", "_number"), 256))
+            .drop("_content", "_number"))
 
 
 def cleaned_rows(raw: RawInputs, paths: list[str], index: ZoneIndex, location: DataFrame,
-                 month_paths: DataFrame, chunk_days: int = config.CHUNK_DAYS,
-                 month_path_rows: int | None = None) -> DataFrame:
+                 month_paths: DataFrame, chunk_days: int = config.CHUNK_DAYS) -> DataFrame:
     """Normalized, complete rows of the given paths with reason, inserted_at and keys."""
     def only(df: DataFrame) -> DataFrame:
-        return _with_row_identity(df).where(F.col("source_file").isin(paths))
+        return df.where(F.col("source_file").isin(paths))
 
     rows = normalize_all(only(raw.modern), only(raw.trips_2009), only(raw.trips_2010), index,
-                         keep=("source_file", "_file", "_row"), with_objects=True)
+                         keep=("source_file",))
     rows = drop_incomplete(rows)
     stamped = rows.join(broadcast_if_small(month_paths.select(
-        F.col("path").alias("source_file"), "inserted_at"), rows=month_path_rows), "source_file")
+        F.col("path").alias("source_file"), "inserted_at")), "source_file")
     tagged = tag_unknown_zones(stamped, location)
-    return tagged.select(
-        *CANONICAL_NAMES, "inserted_at",
-        trip_key("source_file", "_file", "_row", "pu_object", "do_object").alias("trip_key"),
+    return with_trip_keys(tagged).select(
+        *CANONICAL_NAMES, "inserted_at", "trip_key",
         "reason", "source_file", "source_month",
         chunk_start("pickup_datetime", chunk_days).alias("chunk_start"))
 
@@ -190,6 +187,14 @@ def _journal_days(spark: SparkSession, wh: Warehouse) -> tuple[set, list]:
     return days, folders
 
 
+def stored_zone_index(spark: SparkSession, raw: RawInputs, wh: Warehouse) -> ZoneIndex:
+    """The zone index, written once so that a load's joins read it instead of building it anew."""
+    built = build_zone_index(prepare_zones(raw.shapes, raw.lookup))
+    path = wh.path(f"zone_index/{uuid.uuid4().hex[:12]}")
+    built.cells.write.parquet(path)
+    return ZoneIndex(broadcast_if_small(spark.read.parquet(path)), built.cell_degrees)
+
+
 def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame, wh: Warehouse,
                     chunk_days: int = config.CHUNK_DAYS, index: ZoneIndex | None = None,
                     force_paths=(), stop_after: str | None = None,
@@ -207,6 +212,7 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
             raise LoadInterrupted(f"load stopped after step {step}")
 
     with _step("pending"):
+        swap.recover(spark, wh.trips, wh.path("_swap"), "trips")
         months, month_paths = pending_sources(spark, deliveries, wh, force_paths)
         old_days, old_journals = _journal_days(spark, wh)
     if not months and rejected_mode == "overwrite" and storage.is_table(spark, wh.location):
@@ -229,13 +235,13 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
     paths_info = month_paths.collect()
     paths = [r["path"] for r in paths_info]
     if index is None:
-        index = build_zone_index(prepare_zones(raw.shapes, raw.lookup))
+        index = stored_zone_index(spark, raw, wh)
 
     # 4. stage the batch once; later steps read the staged files.
     staging = f"{wh.staging}/{batch_id}"
     with _step("stage"):
         known_paths = spark.createDataFrame(paths_info, month_paths.schema)
-        cleaned_rows(raw, paths, index, location, known_paths, chunk_days, len(paths_info)) \
+        cleaned_rows(raw, paths, index, location, known_paths, chunk_days) \
             .write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     checkpoint("stage")
@@ -256,7 +262,6 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
             *CANONICAL_NAMES, "inserted_at", "trip_key", "source_file", "source_month", "chunk_start")
         bad = staged.where("reason IS NOT NULL").select(*[f.name for f in QUARANTINE_STORED.fields])
         names = [f"source_month={m}" for m in months]
-        swap.recover(spark, wh.trips, wh.path("_swap"), "trips")
         new_root, old_root = swap.staging_folder(wh.path("_swap"), "trips")
         # REBALANCE lets AQE split a hot leaf over several tasks and merge small ones.
         (good.hint("rebalance", "source_month", "chunk_start").write.mode("overwrite")
@@ -296,19 +301,9 @@ def load_in_delivery_order(spark: SparkSession, raw: RawInputs, log: DataFrame,
     unit = {"year": "yyyy", "month": "yyyy-MM"}[period]
     cuts = sorted(r["p"] for r in log.select(F.date_format("delivered_at", unit).alias("p"))
                   .distinct().collect())
-    index = build_zone_index(prepare_zones(raw.shapes, raw.lookup))
+    index = stored_zone_index(spark, raw, wh)
     results = []
     for cut in cuts:
         upto = log.where(F.date_format("delivered_at", unit) <= cut)
         results.append(load_deliveries(spark, raw, upto, wh, chunk_days, index=index))
     return results
-
-
-def empty_quarantine(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], T.StructType(QUARANTINE_STORED.fields))
-
-
-def read_rejected(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_or_empty(spark, wh.rejected, T.StructType([
-        T.StructField("path", T.StringType()), T.StructField("reason", T.StringType()),
-        T.StructField("last_delivered_at", T.TimestampNTZType())]))

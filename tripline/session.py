@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # The driver lists up to so many partition folders itself; a job for a few hundred costs more.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
 }
 
 
@@ -34,17 +36,9 @@ def build_session(master: str = "local[*]", app_name: str = "tripline",
 
 
 def apply_settings(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session.
-
-    In local mode all tasks share one machine, so listing partition folders
-    with a distributed Spark job only adds scheduling cost; the driver lists
-    them itself. On a cluster Spark's default (parallel listing above 32
-    folders) is kept.
-    """
+    """Apply the runtime SQL settings to an existing session."""
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
-    if spark.sparkContext.master.startswith("local"):
-        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,16 +68,15 @@ def warehouse_for(spark: SparkSession, data_dir: str, job: str = "main") -> str:
     return f"{shared_folder(spark)}/tripline/{app}/{slug}/{job}"
 
 
-def broadcast_if_small(df: DataFrame, limit: int = config.BROADCAST_ROW_LIMIT,
-                       rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
+def broadcast_if_small(df: DataFrame, limit: int = config.BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring the size of its rows.
 
     Dimension tables (zones, the delivery log) are small by nature, but their
     size is verified rather than assumed; above the limit the join falls back
-    to a shuffle join and AQE decides at run time. Pass ``rows`` when the
-    count is already known, to save the counting job.
+    to a shuffle join and AQE decides at run time. Rows are measured as JSON
+    text, which is longer than their stored form.
     """
-    count = df.count() if rows is None else rows
-    if count <= limit:
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= limit:
         return F.broadcast(df)
     return df

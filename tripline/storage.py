@@ -58,7 +58,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = _fs(spark, path)
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode("utf-8")))

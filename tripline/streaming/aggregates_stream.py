@@ -75,10 +75,14 @@ def run_aggregate_stream(spark: SparkSession, trips: Warehouse, target: Warehous
 
 
 def start_watermarked_summary(spark: SparkSession, trips: Warehouse, out_path: str, checkpoint: str,
-                              lateness: str = "1 day", files_per_batch: int = 200) -> StreamingQuery:
-    """Per pickup zone and day, emitted once when the day's window closes."""
-    stream = (spark.readStream.schema(TRIP_STORED).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(trips.trips))
+                              lateness: str = "1 day") -> StreamingQuery:
+    """Per pickup zone and day, emitted once when the day's window closes.
+
+    All files present at the start form one batch: files hold days in no
+    particular order, so smaller batches would let a recent file close the
+    windows of older trips that are still to be read.
+    """
+    stream = spark.readStream.schema(TRIP_STORED).parquet(trips.trips)
     # Watermarks need zone-aware timestamps; the session runs in UTC, so the
     # cast keeps the wall-clock value.
     timed = stream.withColumn("event_time", F.col("pickup_datetime").cast("timestamp"))
