@@ -61,7 +61,9 @@ def test_tokens_equal_the_library(spark):
     found = sentencepiece_viterbi.encoded(docs, MODEL).collect()
     assert len(found) == len(texts)
     for r in found:
-        assert r.tokens == library.encode(r.text or "") and r.restored
+        assert r.tokens == library.encode(texts[r.doc_id] or "") and r.restored
+    back = sentencepiece_viterbi.decode(sentencepiece_viterbi.encode(docs, MODEL), MODEL)
+    assert {r.doc_id: r.decoded for r in back.collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
 def tree(spark, rows):

@@ -98,7 +98,7 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """SentencePiece token ids of every document, and whether they decode to its text."""
     return sentencepiece_viterbi.encoded(table(spark, data_dir, "documents").select("doc_id", "text"),
-                                         model_file or default_model()).drop("text")
+                                         model_file or default_model())
 
 
 def default_model() -> str:

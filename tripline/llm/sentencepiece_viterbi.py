@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPACE = "▁"
-CACHED_WORDS = 1_000_000  # words a Python worker remembers before it starts afresh
+CACHED_WORDS = 600_000  # words a Python worker remembers before it starts afresh
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = 1 << 30
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
@@ -220,13 +220,19 @@ class Pieces:
 
     def encode(self, texts: list[str | None], known: dict[str, bytes]) -> list[np.ndarray]:
         """Token ids per text. ``known`` keeps words between calls."""
-        cut = [_CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = set().union(*cut).difference(known)
+        def words(text: str | None) -> list[str]:
+            return _CHUNK.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
+        # Texts are cut twice, as their distinct words take far less memory than their word lists.
+        seen: set[str] = set()
+        for text in texts:
+            seen.update(words(text))
+        new = seen.difference(known)
         if len(known) + len(new) > CACHED_WORDS:
             known.clear()
-            new = set().union(*cut)
+            new = seen
         self.learn(new, known)
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i4") for words in cut]
+        return [np.frombuffer(b"".join(map(known.__getitem__, words(t))), dtype="<i4") for t in texts]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; the space that encoding puts first is taken off."""
@@ -266,7 +272,23 @@ def _lists(found: list[np.ndarray]) -> pa.Array:
 
 
 def encoded(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``tokens``, ``n_tokens`` and whether decoding restores the text exactly."""
-    both = decode(encode(docs, model_file, text), model_file)
-    same = F.col("decoded") == F.coalesce(F.col(text), F.lit(""))
-    return both.select(*docs.columns, "tokens", F.size("tokens").alias("n_tokens"), same.alias("restored"))
+    """The other columns of ``docs`` with ``tokens``, ``n_tokens`` and ``restored``.
+
+    ``restored`` says whether decoding the ids gives the whole text back exactly. Both
+    directions run in one pass, so a text travels to Python once and not back.
+    """
+    pieces = docs.sparkSession.sparkContext.broadcast(Pieces(model_file))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, bytes] = {}
+        for batch in batches:
+            texts = batch.column(text).to_pylist()
+            found = pieces.value.encode(texts, known)
+            same = [pieces.value.decode(ids) == (t or "") for ids, t in zip(found, texts, strict=True)]
+            yield (batch.drop_columns([text]).append_column("tokens", _lists(found))
+                   .append_column("restored", pa.array(same, pa.bool_())))
+
+    fields = [f for f in docs.schema.fields if f.name != text]
+    made = [T.StructField("tokens", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())]
+    return (docs.mapInArrow(run, T.StructType([*fields, *made]))
+            .select(*(f.name for f in fields), "tokens", F.size("tokens").alias("n_tokens"), "restored"))
