@@ -107,8 +107,10 @@ def rule_statistics(docs: DataFrame, ratios: list[float], text: str = "text", bu
             _repeat_words(words).cast("long").alias("n_repeat_words"),
             score.alias("score"))
 
-    found = docs.withColumn("rules", let(words_of(F.col(text)), judged))
-    failed = ((F.col("rules.n_words") < MIN_WORDS)
-              | (100 * F.col("rules.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("rules.n_words")))
-    return (found.withColumn("rules", F.col("rules").withField("base_failed", failed)
-                             .withField("kept", ~failed & (F.col("rules.score") >= min_score))))
+    def with_verdict(rules: Column) -> Column:
+        failed = ((rules["n_words"] < MIN_WORDS)
+                  | (100 * rules["n_repeat_words"] > MAX_REPEAT_PERCENT * rules["n_words"]))
+        return rules.withField("base_failed", failed).withField("kept", ~failed & (rules["score"] >= min_score))
+
+    # One expression for everything: a filter on the verdict then computes the counts only once.
+    return docs.withColumn("rules", let(let(words_of(F.col(text)), judged), with_verdict))
