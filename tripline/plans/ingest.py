@@ -48,6 +48,7 @@ from tripline.plans.warehouse import (LEDGER, QUARANTINE_STORED, Warehouse, mont
 from tripline.schemas import CANONICAL_NAMES, LOCATION
 from tripline.sources import tables
 from tripline.sources.delivery import discover_trip_files
+from tripline.sources.layouts import LAYOUT_2009, LAYOUT_2010, MODERN_LAYOUT, Layout
 from tripline.session import broadcast_if_small
 
 
@@ -123,14 +124,15 @@ def with_trip_keys(rows: DataFrame) -> DataFrame:
             .drop("_content", "_number"))
 
 
-def cleaned_rows(raw: RawInputs, paths: list[str], index: ZoneIndex, location: DataFrame,
+def cleaned_rows(raw: RawInputs, paths: dict[str, list[str]], index: ZoneIndex, location: DataFrame,
                  month_paths: DataFrame, chunk_days: int = config.CHUNK_DAYS) -> DataFrame:
-    """Normalized, complete rows of the given paths with reason, inserted_at and keys."""
-    def only(df: DataFrame) -> DataFrame:
-        return df.where(F.col("source_file").isin(paths))
+    """Normalized, complete rows of the given paths (by layout) with reason, inserted_at and keys."""
+    def only(df: DataFrame, layout: Layout) -> DataFrame:
+        # Without paths the filter is constant, and the optimizer drops the layout's scan and joins.
+        return df.where(F.col("source_file").isin(paths.get(layout.name, [])))
 
-    rows = normalize_all(only(raw.modern), only(raw.trips_2009), only(raw.trips_2010), index,
-                         keep=("source_file",))
+    rows = normalize_all(only(raw.modern, MODERN_LAYOUT), only(raw.trips_2009, LAYOUT_2009),
+                         only(raw.trips_2010, LAYOUT_2010), index, keep=("source_file",))
     rows = drop_incomplete(rows)
     stamped = rows.join(broadcast_if_small(month_paths.select(
         F.col("path").alias("source_file"), "inserted_at")), "source_file")
@@ -233,7 +235,9 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
     batch_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
     # Small driver-side list: one entry per delivered path of the pending months.
     paths_info = month_paths.collect()
-    paths = [r["path"] for r in paths_info]
+    paths: dict[str, list[str]] = {}
+    for row in paths_info:
+        paths.setdefault(row["layout"], []).append(row["path"])
     if index is None:
         index = stored_zone_index(spark, raw, wh)
 
@@ -287,7 +291,7 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
     checkpoint("ledger")
     for folder in old_journals + [journal, staging]:
         storage.delete(spark, folder)
-    return LoadResult(batch_id, months, len(paths), len(touched))
+    return LoadResult(batch_id, months, len(paths_info), len(touched))
 
 
 def load_in_delivery_order(spark: SparkSession, raw: RawInputs, log: DataFrame, wh: Warehouse,

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline import config
-from tripline.operators.zones import build_zone_index, prepare_zones
-from tripline.plans.ingest import RawInputs, load_deliveries
+from tripline.plans.ingest import RawInputs, load_deliveries, stored_zone_index
 from tripline.plans.warehouse import Warehouse
 
 DELIVERY_LOG_SCHEMA = "delivery_id bigint, path string, delivered_at timestamp_ntz, size_bytes bigint"
@@ -24,7 +23,7 @@ def start_ingest_stream(spark: SparkSession, raw: RawInputs, log_dir: str, wh: W
                         checkpoint: str, files_per_batch: int = 1, available_now: bool = True,
                         chunk_days: int = config.CHUNK_DAYS) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops after the files present."""
-    index = build_zone_index(prepare_zones(raw.shapes, raw.lookup))
+    index = stored_zone_index(spark, raw, wh)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_deliveries(batch.sparkSession, raw, batch, wh, chunk_days, index=index,
