@@ -49,7 +49,7 @@ from tripline.schemas import CANONICAL_NAMES, LOCATION
 from tripline.sources import tables
 from tripline.sources.delivery import discover_trip_files
 from tripline.sources.layouts import LAYOUT_2009, LAYOUT_2010, MODERN_LAYOUT, Layout
-from tripline.session import broadcast_if_small
+from tripline.session import broadcast_if_small, run_together
 
 
 log = logging.getLogger(__name__)
@@ -223,12 +223,12 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
             for folder in old_journals:
                 storage.delete(spark, folder)
         return LoadResult(None, [], 0, len(old_days))
+    found = discover_trip_files(deliveries)
+    rejected = found.where(F.col("status") == "rejected").select("path", "reason", "last_delivered_at")
     with _step("location"):
-        location = load_location(spark, raw.lookup, wh)
-    with _step("rejected"):
-        found = discover_trip_files(deliveries)
-        (found.where(F.col("status") == "rejected").select("path", "reason", "last_delivered_at")
-         .coalesce(1).write.mode(rejected_mode).parquet(wh.rejected))
+        location, _ = run_together(
+            lambda: load_location(spark, raw.lookup, wh),
+            lambda: rejected.coalesce(1).write.mode(rejected_mode).parquet(wh.rejected))
     if not months:
         return LoadResult(None, [], 0, 0)
 
@@ -253,8 +253,9 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
     # 5. journal of touched days: old rows of these months and the new rows.
     with _step("journal"):
         before = read_trips_stored(spark, wh).where(month_filter(months))
-        touched = refresh.distinct_days(before) | refresh.distinct_days(staged.where("reason IS NULL"))
-        touched |= old_days
+        touched = old_days.union(*run_together(
+            lambda: refresh.distinct_days(before),
+            lambda: refresh.distinct_days(staged.where("reason IS NULL"))))
         journal = f"{wh.journal}/{batch_id}"
         spark.createDataFrame([(d,) for d in sorted(touched)], "d date").coalesce(1) \
             .write.mode("overwrite").parquet(journal)
@@ -266,16 +267,23 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
             *CANONICAL_NAMES, "inserted_at", "trip_key", "source_file", "source_month", "chunk_start")
         bad = staged.where("reason IS NOT NULL").select(*[f.name for f in QUARANTINE_STORED.fields])
         names = [f"source_month={m}" for m in months]
-        new_root, old_root = swap.staging_folder(wh.path("_swap"), "trips")
-        # REBALANCE lets AQE split a hot leaf over several tasks and merge small ones.
-        (good.hint("rebalance", "source_month", "chunk_start").write.mode("overwrite")
-         .option("maxRecordsPerFile", config.TRIP_ROWS_PER_FILE)
-         .partitionBy("source_month", "chunk_start").parquet(new_root))
-        swap.swap_in(spark, wh.trips, new_root, old_root, names)
-        swap.recover(spark, wh.quarantine, wh.path("_swap"), "quarantine")
-        new_root, old_root = swap.staging_folder(wh.path("_swap"), "quarantine")
-        bad.hint("rebalance", "source_month").write.mode("overwrite").partitionBy("source_month").parquet(new_root)
-        swap.swap_in(spark, wh.quarantine, new_root, old_root, names)
+
+        def replace_trips() -> None:
+            new_root, old_root = swap.staging_folder(wh.path("_swap"), "trips")
+            # REBALANCE lets AQE split a hot leaf over several tasks and merge small ones.
+            (good.hint("rebalance", "source_month", "chunk_start").write.mode("overwrite")
+             .option("maxRecordsPerFile", config.TRIP_ROWS_PER_FILE)
+             .partitionBy("source_month", "chunk_start").parquet(new_root))
+            swap.swap_in(spark, wh.trips, new_root, old_root, names)
+
+        def replace_quarantine() -> None:
+            swap.recover(spark, wh.quarantine, wh.path("_swap"), "quarantine")
+            new_root, old_root = swap.staging_folder(wh.path("_swap"), "quarantine")
+            (bad.hint("rebalance", "source_month").write.mode("overwrite")
+             .partitionBy("source_month").parquet(new_root))
+            swap.swap_in(spark, wh.quarantine, new_root, old_root, names)
+
+        run_together(replace_trips, replace_quarantine)
     checkpoint("replace")
 
     # 7. aggregates of the touched days.

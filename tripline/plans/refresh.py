@@ -21,6 +21,7 @@ from tripline.operators.rollups import pickup_daily_summary
 from tripline.plans import swap
 from tripline.plans.warehouse import (SKETCH_STORED, SUMMARY_STORED, Warehouse, read_or_empty,
                                       read_trips_stored)
+from tripline.session import run_together
 
 EPOCH = dt.date(1970, 1, 1)
 
@@ -79,8 +80,10 @@ def refresh_days(spark: SparkSession, wh: Warehouse, days, width_days: int = con
     # Two column-pruned scans of the touched chunks: one per table. A single scan
     # with per-zone partial sketches would build one k = 4096 sketch per zone and
     # day, which costs more than the second scan saves.
-    _replace_days(spark, out, pickup_daily_summary(rows), out.summary, "summary", SUMMARY_STORED, days)
-    _replace_days(spark, out, daily_sketches(rows, sketch_k), out.sketches, "sketches", SKETCH_STORED, days)
+    run_together(
+        lambda: _replace_days(spark, out, pickup_daily_summary(rows), out.summary, "summary", SUMMARY_STORED, days),
+        lambda: _replace_days(spark, out, daily_sketches(rows, sketch_k), out.sketches, "sketches", SKETCH_STORED,
+                              days))
     return len(days)
 
 
