@@ -92,6 +92,15 @@ def test_turns_are_restored(spark):
         assert [tuple(t) for t in r.turns] == [(role, text or "") for c, _, role, text in rows if c == r.tree]
 
 
+def test_long_thread_keeps_a_small_plan(spark, capsys):
+    rows = [(1, m, m - 1 if m else None, 0.0, "user", str(m)) for m in range(600)]
+    path = reply_trees.branches(tree(spark, rows))
+    assert sorted((r.position, r.message) for r in path.collect()) == [(p, 599 - p) for p in range(600)]
+    capsys.readouterr()
+    path.explain()
+    assert "Join" not in capsys.readouterr().out  # written parts are read, not joined again
+
+
 @pytest.fixture(scope="module")
 def samples(spark):
     rows = [("the house and the garden of the king", "en"), ("das haus und der garten von dem mann", "de")] * 20

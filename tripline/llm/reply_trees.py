@@ -68,12 +68,14 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     rank = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("length")), "message")
     leaves = (jumps[-1].where("above IS NULL").join(parents, ["tree", "message"], "left_anti")
               .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= per_tree))
-    path = leaves.select("tree", F.col("message").alias("branch"), F.lit(0).cast("bigint").alias("position"), "message")
+    path = stored(leaves.select("tree", F.col("message").alias("branch"), F.lit(0).cast("bigint").alias("position"),
+                                "message"), "path")
     for k, jump in enumerate(jumps[:-1]):
-        # Each member of a path adds the one 2**k above it, which doubles the path.
+        # Each member of a path adds the one 2**k above it, which doubles the path. Only the new
+        # members are written; without that, the plan would double each round as well.
         above = jump.where("above IS NOT NULL").select("tree", "message", "above")
-        path = path.unionByName(path.join(above, ["tree", "message"]).select(
-            "tree", "branch", (F.col("position") + 2 ** k).alias("position"), F.col("above").alias("message")))
+        path = path.unionByName(stored(path.join(above, ["tree", "message"]).select(
+            "tree", "branch", (F.col("position") + 2 ** k).alias("position"), F.col("above").alias("message")), "path"))
     return path
 
 
