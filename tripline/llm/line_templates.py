@@ -7,9 +7,8 @@ that differ in numbers, or in a field within one quarter, share a template.
 
 A template that occurs in several different texts recurs. Its lines are dropped everywhere
 but in one of these texts (that of the smallest hash), so nothing disappears from the
-corpus altogether. Exact copies of a document are one text here, and a document that
-consists mostly of recurring lines is a near copy rather than a carrier of boilerplate:
-both are left whole for document-level deduplication.
+corpus altogether. That holds whatever share of a text its recurring lines make up. Exact
+copies of a document are one text here and are left for document-level deduplication.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ LEADING_TOKENS = 2
 PARTS = 4
 MIN_TOKENS = 5  # shorter lines say too little to be recognised
 OPEN_TOKENS = 12  # lines from this length on may differ in a part beyond their variable tokens
-COPY_SHARE = 0.5
 
 
 def template_keys(line: Column) -> Column:
@@ -55,18 +53,17 @@ def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
             .groupBy("text_hash").agg(F.collect_set("line").alias("lines")))
 
 
-def drop_recurring_lines(docs: DataFrame, text: str = "text", copy_share: float = COPY_SHARE) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the lines of recurring templates, with their number in ``dropped_lines``.
 
     Every row stays, null and empty texts unchanged; rows with equal texts get equal results.
+    A text of recurring lines only becomes empty.
     """
     names = docs.columns
     keyed = docs.withColumn("text_hash", F.xxhash64(text))
     found = keyed.join(recurring_lines(docs, text), "text_hash", "left")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
-    found = found.withColumn("kept_text", F.when(F.col("lines").isNotNull(), kept))
-    drops = F.length("kept_text") >= (1 - copy_share) * F.length(text)
+    recurs = F.col("lines").isNotNull()
     return found.select(
-        *(F.when(drops, F.col("kept_text")).otherwise(F.col(text)).alias(text) if c == text else F.col(c)
-          for c in names),
-        F.when(drops, F.size("lines")).otherwise(0).alias("dropped_lines"))
+        *(F.when(recurs, kept).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in names),
+        F.when(recurs, F.size("lines")).otherwise(0).alias("dropped_lines"))
