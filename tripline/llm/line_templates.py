@@ -3,7 +3,8 @@
 Every line is parsed to a fixed depth: first by its number of tokens, then by its leading
 tokens, where tokens with a digit count as variable. Below that, a line belongs to the
 template of each variant that leaves one quarter of its remaining tokens open, so lines
-that differ in numbers, or in a field within one quarter, share a template.
+that differ in numbers, or in a field within one quarter, share a template. A line of few
+tokens says too little to have variable fields: its template is its exact text.
 
 A template that occurs in several different texts recurs. Its lines are dropped everywhere
 but in one of these texts (that of the smallest hash), so nothing disappears from the
@@ -20,12 +21,12 @@ from tripline.llm.quality_rules import let
 
 LEADING_TOKENS = 2
 PARTS = 4
-MIN_TOKENS = 5  # shorter lines say too little to be recognised
+MIN_TOKENS = 5  # shorter lines have no variable fields
 OPEN_TOKENS = 12  # lines from this length on may differ in a part beyond their variable tokens
 
 
 def template_keys(line: Column) -> Column:
-    """Hashes of the templates a line belongs to; none for lines of few tokens."""
+    """Hashes of the templates a line belongs to; none for blank lines, which only separate others."""
     masked = F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "<*>")
 
     def keys(tokens: Column) -> Column:
@@ -37,7 +38,8 @@ def template_keys(line: Column) -> Column:
             F.xxhash64(branch, *(F.lit(None) if p == left_out else h[p] for p in range(PARTS)), F.lit(left_out))
             for left_out in range(PARTS))))
         whole = let(parts, lambda h: F.array(F.xxhash64(branch, *(h[p] for p in range(PARTS)))))
-        return F.when(n < MIN_TOKENS, F.array().cast("array<bigint>")).when(n < OPEN_TOKENS, whole).otherwise(variants)
+        return (F.when(n == 0, F.array().cast("array<bigint>")).when(n < MIN_TOKENS, F.array(F.xxhash64(line)))
+                .when(n < OPEN_TOKENS, whole).otherwise(variants))
 
     return let(F.array_remove(F.split(masked, r"[\x20\x09-\x0D]+"), ""), keys)
 
