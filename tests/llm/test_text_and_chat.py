@@ -43,6 +43,21 @@ def test_pseudonyms_keep_formats_and_links():
     assert replace("Section 3.1 of 12 pages, 2 x 4") == "Section 3.1 of 12 pages, 2 x 4"
 
 
+def test_ibans_end_before_following_words():
+    permute = pseudonyms.Permutation(b"key")
+    replace = lambda text: pseudonyms.pseudonymise(text, permute)
+    iban, card = "ES91 2100 0418 4502 0005 1332", "4111 1111 1111 1111"  # published examples, not real accounts
+    new = replace(iban)[0]
+    assert new != iban
+    for rest in (" EUR", " EUR 2021", " EUR, paid", " IBAN"):
+        assert replace(iban + rest) == (new + rest, ["iban"])
+    assert replace(iban.replace(" ", "") + " EUR") == (new.replace(" ", "") + " EUR", ["iban"])
+    assert replace(f"{iban} {card}") == (f"{new} {replace(card)[0]}", ["iban", "number"])
+    assert replace(f"AB12 {card}") == (f"AB12 {replace(card)[0]}", ["number"])
+    assert replace(f"AB12 {iban}") == (f"AB12 {new}", ["iban"])
+    assert replace("AB12 CDEF GHIJ KLMN") == ("AB12 CDEF GHIJ KLMN", [])
+
+
 def test_pseudonyms_on_odd_rows(spark):
     rows = [(1, None, None), (2, "", "x"), (3, "a@b.example 4111111111111111 " * 5000, None), (2, "", "x")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, other string")

@@ -149,19 +149,28 @@ def pseudonymise(text: str, permute: Permutation) -> tuple[str, list[str]]:
         name, _, end = m[0].rpartition(".")
         return _mixed(name, permute, "email") + "." + end
 
-    def number(m: re.Match) -> str:
-        new = _KINDS[m.lastgroup](m[0], permute)
-        if new is None:
-            return m[0]
-        kinds.append(m.lastgroup)
-        return new
+    def numbers(piece: str) -> str:
+        out, done, at = [], 0, 0
+        while m := NUMBERS.search(piece, at):
+            kind, value = m.lastgroup, m[0]
+            new = _KINDS[kind](value, permute)
+            # An IBAN's match can take in words that follow it; what it gives back is searched again.
+            while new is None and kind == "iban" and " " in value:
+                value = value.rpartition(" ")[0]
+                new = _iban(value, permute)
+            at = m.start() + len(value)
+            if new is not None:
+                kinds.append(kind)
+                out += [piece[done:m.start()], new]
+                done = at
+        return "".join([*out, piece[done:]])
 
     # Numbers inside addresses are the addresses' own, so both are replaced piece by piece.
     parts, at = [], 0
     for m in EMAIL.finditer(text) if "@" in text else ():
-        parts += [NUMBERS.sub(number, text[at:m.start()]), email(m)]
+        parts += [numbers(text[at:m.start()]), email(m)]
         at = m.end()
-    return "".join([*parts, NUMBERS.sub(number, text[at:])]), kinds
+    return "".join([*parts, numbers(text[at:])]), kinds
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
