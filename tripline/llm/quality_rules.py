@@ -21,7 +21,6 @@ PRIOR = 16  # n-grams per bucket drawn from the corpus before the trusted ones
 MIN_SCORE = -0.065
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-TRUSTED_ROWS = 20_000  # trusted documents whose text is used at most; their ids are broadcast
 SYMBOLS = "#*$%&|<>"
 
 
@@ -39,16 +38,14 @@ def ngram_buckets(words: Column, buckets: int = BUCKETS) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
-               buckets: int = BUCKETS, trusted_rows: int = TRUSTED_ROWS) -> list[float]:
+               buckets: int = BUCKETS) -> list[float]:
     """log p(bucket | trusted) - log p(bucket | corpus) per bucket.
 
-    The corpus counts cover every document; ``trusted`` (a table of keys) gives at most
-    ``trusted_rows`` documents, chosen by the hash of their key. Without trusted documents
-    all ratios are 0.
+    The corpus counts cover every document, the trusted ones every document whose key is in
+    the table ``trusted``. Without trusted documents all ratios are 0.
     """
-    chosen = (trusted.where(F.col(key).isNotNull()).select(key).distinct()
-              .orderBy(F.xxhash64(key), key).limit(trusted_rows).withColumn("is_trusted", F.lit(1)))
-    grams = (docs.select(key, text).join(F.broadcast(chosen), key, "left")
+    chosen = trusted.where(F.col(key).isNotNull()).select(key).distinct().withColumn("is_trusted", F.lit(1))
+    grams = (docs.select(key, text).join(chosen, key, "left")
              .select("is_trusted", F.explode(ngram_buckets(words_of(F.col(text)), buckets)).alias("bucket")))
     counts = {r["bucket"]: (r["good"], r["raw"]) for r in
               grams.groupBy("bucket").agg(F.count("is_trusted").alias("good"), F.count("*").alias("raw")).collect()}
