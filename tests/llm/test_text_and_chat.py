@@ -37,7 +37,7 @@ def test_pseudonyms_keep_formats_and_links():
     text = "Write Ann.Lee@mail.example.com or +1 (212) 555-0199, 10.20.30.40; ann.lee@MAIL.example.com"
     new, kinds = pseudonyms.pseudonymise(text, permute)
     assert sorted(kinds) == ["email", "email", "ip", "phone"]
-    mails = pseudonyms.EMAIL.findall(new)
+    mails = [new[a:b] for a, b in pseudonyms.addresses(new)]
     assert mails[0].lower() == mails[1].lower() != "ann.lee@mail.example.com"
     assert "555-0199" not in new and "10.20.30.40" not in new
     assert replace("Section 3.1 of 12 pages, 2 x 4") == "Section 3.1 of 12 pages, 2 x 4"

@@ -34,6 +34,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores appended until no column of ``df`` is called so.
+
+    Operators name the columns they add with it, so a table's own columns always stay.
+    """
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def words_of(text: Column) -> Column:
     """The words of a text (maximal runs without ASCII white space); null gives none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")

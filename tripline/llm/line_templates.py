@@ -17,8 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripline.llm.common import free_name
 from tripline.llm.quality_rules import let
 
+# A token with a digit. It is only looked for where a token begins, so long tokens are read once.
+VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 LEADING_TOKENS = 2
 PARTS = 4
 MIN_TOKENS = 5  # shorter lines have no variable fields
@@ -27,7 +30,7 @@ OPEN_TOKENS = 12  # lines from this length on may differ in a part beyond their
 
 def template_keys(line: Column) -> Column:
     """Hashes of the templates a line belongs to; none for blank lines, which only separate others."""
-    masked = F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "<*>")
+    masked = F.regexp_replace(line, VARIABLE, "<*>")
 
     def keys(tokens: Column) -> Column:
         n = F.size(tokens)
@@ -59,13 +62,14 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the lines of recurring templates, with their number in ``dropped_lines``.
 
     Every row stays, null and empty texts unchanged; rows with equal texts get equal results.
-    A text of recurring lines only becomes empty.
+    A text of recurring lines only becomes empty. The new column comes last; it is called
+    ``dropped_lines_`` if ``docs`` has a column of that name already.
     """
-    names = docs.columns
-    keyed = docs.withColumn("text_hash", F.xxhash64(text))
-    found = keyed.join(recurring_lines(docs, text), "text_hash", "left")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
-    recurs = F.col("lines").isNotNull()
+    own, lines = free_name(docs, "text_hash"), free_name(docs, "lines")
+    recurring = recurring_lines(docs, text).select(F.col("text_hash").alias(own), F.col("lines").alias(lines))
+    found = docs.select("*", F.xxhash64(text).alias(own)).join(recurring, own, "left")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(lines, i)), "\n")
+    recurs = F.col(lines).isNotNull()
     return found.select(
-        *(F.when(recurs, kept).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in names),
-        F.when(recurs, F.size("lines")).otherwise(0).alias("dropped_lines"))
+        *(F.when(recurs, kept).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in docs.columns),
+        F.when(recurs, F.size(lines)).otherwise(0).alias(free_name(docs, "dropped_lines")))

@@ -13,15 +13,19 @@ import datetime as dt
 import hashlib
 import re
 from collections.abc import Iterator
+from string import ascii_letters, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tripline.llm.common import free_name
+
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+MAILBOX = ascii_letters + digits + "._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 # Tried in this order where several could start at the same character.
 NUMBERS = re.compile(r"""(?<![0-9A-Za-z])(?:
     (?P<iban>[A-Z]{2}[0-9]{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?(?![0-9A-Za-z]))
@@ -140,13 +144,25 @@ _KINDS = {"iban": _iban, "ip": _ip, "date": _date, "number": _number,
           "phone": lambda v, p: (code := re.match(r"\+[0-9]{1,3}(?=[ .(-])|", v)[0]) + _digits(v[len(code):], p, "phone")}
 
 
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every e-mail address, found from its @ in both directions."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        start = done + len(text[done:at].rstrip(MAILBOX))
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        done = domain.end() if domain else at + 1
+        if domain:
+            yield start, done
+        at = text.find("@", done)
+
+
 def pseudonymise(text: str, permute: Permutation) -> tuple[str, list[str]]:
     """The text with pseudonyms, and the kinds of the replaced values."""
     kinds: list[str] = []
 
-    def email(m: re.Match) -> str:
+    def email(address: str) -> str:
         kinds.append("email")
-        name, _, end = m[0].rpartition(".")
+        name, _, end = address.rpartition(".")
         return _mixed(name, permute, "email") + "." + end
 
     def numbers(piece: str) -> str:
@@ -167,17 +183,20 @@ def pseudonymise(text: str, permute: Permutation) -> tuple[str, list[str]]:
 
     # Numbers inside addresses are the addresses' own, so both are replaced piece by piece.
     parts, at = [], 0
-    for m in EMAIL.finditer(text) if "@" in text else ():
-        parts += [numbers(text[at:m.start()]), email(m)]
-        at = m.end()
+    for start, end in addresses(text):
+        parts += [numbers(text[at:start]), email(text[start:end])]
+        at = end
     return "".join([*parts, numbers(text[at:])]), kinds
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
-    """``docs`` with pseudonyms in ``text`` and the kinds of replaced values in ``replaced``.
+    """``docs`` with pseudonyms in ``text`` and the kinds of replaced values in a last column.
 
+    That column is called ``replaced``, or ``replaced_`` if ``docs`` has one of that name.
     Texts are processed whole. Null texts stay null, repeated rows get equal results.
     """
+    name = free_name(docs, "replaced")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         permute, marked = Permutation(key), re.compile("[0-9@]")
         for batch in batches:
@@ -185,7 +204,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> Da
                     for t in batch.column(text).to_pylist()]
             at = batch.schema.get_field_index(text)
             yield (batch.set_column(at, batch.schema.field(at), pa.array([t for t, _ in done], pa.string()))
-                   .append_column("replaced", pa.array([k for _, k in done], pa.list_(pa.string()))))
+                   .append_column(name, pa.array([k for _, k in done], pa.list_(pa.string()))))
 
-    fields = [*docs.schema.fields, T.StructField("replaced", T.ArrayType(T.StringType()))]
+    fields = [*docs.schema.fields, T.StructField(name, T.ArrayType(T.StringType()))]
     return docs.mapInArrow(run, T.StructType(fields))

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.llm.common import doubles, words_of
+from tripline.llm.common import doubles, free_name, words_of
 
 BUCKETS = 1 << 15
 PRIOR = 16  # n-grams per bucket drawn from the corpus before the trusted ones
@@ -29,9 +29,12 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def ngram_buckets(words: Column, buckets: int = BUCKETS) -> Column:
-    """Bucket numbers of all words and all pairs of neighbouring words."""
-    ones = F.transform(words, lambda w: F.pmod(F.hash(w), F.lit(buckets)))
+def word_buckets(words: Column, buckets: int = BUCKETS) -> Column:
+    return F.transform(words, lambda w: F.pmod(F.hash(w), F.lit(buckets)))
+
+
+def with_pairs(ones: Column, buckets: int = BUCKETS) -> Column:
+    """Bucket numbers of words, followed by those of all pairs of neighbouring words."""
     return let(ones, lambda one: F.concat(one, F.transform(
         F.slice(one, 2, F.greatest(F.size(one) - 1, F.lit(0))),
         lambda b, i: F.pmod(F.hash(one[i], b), F.lit(buckets)))))
@@ -42,11 +45,15 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: s
     """log p(bucket | trusted) - log p(bucket | corpus) per bucket.
 
     The corpus counts cover every document, the trusted ones every document whose key is in
-    the table ``trusted``. Without trusted documents all ratios are 0.
+    the table ``trusted``. Without trusted documents all ratios are 0. Only keys and bucket
+    numbers of two bytes per word are shuffled for that, in the same way at every size.
     """
+    if buckets > 1 << 15:
+        raise ValueError("bucket numbers must fit into two bytes")
     chosen = trusted.where(F.col(key).isNotNull()).select(key).distinct().withColumn("is_trusted", F.lit(1))
-    grams = (docs.select(key, text).join(chosen, key, "left")
-             .select("is_trusted", F.explode(ngram_buckets(words_of(F.col(text)), buckets)).alias("bucket")))
+    words = docs.select(key, word_buckets(words_of(F.col(text)), buckets).cast("array<smallint>").alias("words"))
+    grams = (words.join(chosen.hint("shuffle_merge"), key, "left")
+             .select("is_trusted", F.explode(with_pairs(F.col("words").cast("array<int>"), buckets)).alias("bucket")))
     counts = {r["bucket"]: (r["good"], r["raw"]) for r in
               grams.groupBy("bucket").agg(F.count("is_trusted").alias("good"), F.count("*").alias("raw")).collect()}
     good, raw = (sum(c[i] for c in counts.values()) for i in (0, 1))
@@ -84,7 +91,9 @@ def _repeat_words(words: Column) -> Column:
 
 def rule_statistics(docs: DataFrame, ratios: list[float], text: str = "text", buckets: int = BUCKETS,
                     min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` with a struct column ``rules`` that holds the counts and the verdict.
+    """``docs`` with a last column, the struct ``rules``, that holds the counts and the verdict.
+
+    If ``docs`` has a column of that name already, the new one is called ``rules_``.
 
     A null text counts as empty; texts without a word fail the base rules. Every row is
     judged by itself, so repeated rows get equal verdicts.
@@ -93,7 +102,7 @@ def rule_statistics(docs: DataFrame, ratios: list[float], text: str = "text", bu
     ratio = doubles(ratios)
 
     def judged(words: Column) -> Column:
-        score = let(ngram_buckets(words, buckets), lambda grams: F.aggregate(
+        score = let(with_pairs(word_buckets(words, buckets), buckets), lambda grams: F.aggregate(
             grams, F.lit(0.0), lambda total, b: total + ratio[b]) / F.greatest(F.size(grams), F.lit(1)))
         lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
         return F.struct(
@@ -110,4 +119,4 @@ def rule_statistics(docs: DataFrame, ratios: list[float], text: str = "text", bu
         return rules.withField("base_failed", failed).withField("kept", ~failed & (rules["score"] >= min_score))
 
     # One expression for everything: a filter on the verdict then computes the counts only once.
-    return docs.withColumn("rules", let(let(words_of(F.col(text)), judged), with_verdict))
+    return docs.select("*", let(let(words_of(F.col(text)), judged), with_verdict).alias(free_name(docs, "rules")))

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm import (
+    collocations,
     decontamination,
     discriminant,
     language_id,
     line_templates,
+    main_text,
     pseudonyms,
     quality_rules,
     secrets,
     sentencepiece_viterbi,
     simhash,
+    whitening,
 )
 from tripline.llm.common import stored, table
 
@@ -45,6 +48,23 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged_documents(spark, docs, data_dir).select("doc_id", "rules.*")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    pages = main_text.with_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"),
+                        F.length("main_text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four strongest components, with mean 0 and variance 1 on each."""
+    return whitening.whiten(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most remarkably."""
+    return collocations.collocations(table(spark, data_dir, "documents").select("text", "lang"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(table(spark, data_dir, "documents"))

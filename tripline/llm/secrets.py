@@ -36,6 +36,7 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-"
 FALSE_SHARE = 0.01  # bound on the share of false finds
 LENGTH_STEP, LENGTH_CLASSES = 8, 16
+BLOCK = 256  # matches whose spans are built up together
 SCORE_CLASSES = 400  # p-values are counted by tenths of a decimal digit
 
 _SPAN = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
@@ -44,7 +45,8 @@ _SPAN = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 def spans(text: Column, pattern: str, kind: int) -> Column:
     """Leftmost non-overlapping matches as (start, kind, end, value), offsets in code points.
 
-    Offsets add up the lengths of the matches and of the pieces between them.
+    Offsets add up the lengths of the matches and of the pieces between them, first of whole
+    blocks of matches and then within each block, so that many matches cost little more each.
     """
     none = F.array().cast(_SPAN)
 
@@ -55,11 +57,22 @@ def spans(text: Column, pattern: str, kind: int) -> Column:
                 start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(part["value"])).alias("end"),
                 part["value"].alias("value")))).alias("out")))
 
+    def placed(parts: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int")),
+                             lambda j: F.slice(parts, j * BLOCK + 1, BLOCK))
+        return let(blocks, lambda each: let(starts(each), lambda at: F.flatten(F.transform(
+            each, lambda block, j: F.aggregate(block, F.struct(at[j].alias("at"), none.alias("out")), step)["out"]))))
+
+    def starts(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda block: F.aggregate(
+            block, F.lit(0).cast("bigint"), lambda n, part: n + F.length(part["gap"]) + F.length(part["value"])))
+        return F.aggregate(lengths, F.array(F.lit(0).cast("bigint")),
+                           lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    placed = F.aggregate(F.filter(parts, lambda p: p["value"].isNotNull()),
-                         F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("out")), step)["out"]
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+    matches = F.filter(parts, lambda p: p["value"].isNotNull())
+    return F.when(text.rlike(pattern), let(matches, placed)).otherwise(none)
 
 
 def base_spans(text: Column) -> Column:

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripline.llm.common import free_name
+
 SPACE = "▁"
 CACHED_WORDS = 600_000  # words a Python worker remembers before it starts afresh
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -272,11 +274,13 @@ def _lists(found: list[np.ndarray]) -> pa.Array:
 
 
 def encoded(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """The other columns of ``docs`` with ``tokens``, ``n_tokens`` and ``restored``.
+    """The other columns of ``docs``, followed by ``tokens``, ``n_tokens`` and ``restored``.
 
+    A new column whose name ``docs`` uses already gets an underscore appended.
     ``restored`` says whether decoding the ids gives the whole text back exactly. Both
     directions run in one pass, so a text travels to Python once and not back.
     """
+    tokens, restored = free_name(docs, "tokens"), free_name(docs, "restored")
     pieces = docs.sparkSession.sparkContext.broadcast(Pieces(model_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,10 +289,10 @@ def encoded(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
             texts = batch.column(text).to_pylist()
             found = pieces.value.encode(texts, known)
             same = [pieces.value.decode(ids) == (t or "") for ids, t in zip(found, texts, strict=True)]
-            yield (batch.drop_columns([text]).append_column("tokens", _lists(found))
-                   .append_column("restored", pa.array(same, pa.bool_())))
+            yield (batch.drop_columns([text]).append_column(tokens, _lists(found))
+                   .append_column(restored, pa.array(same, pa.bool_())))
 
     fields = [f for f in docs.schema.fields if f.name != text]
-    made = [T.StructField("tokens", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())]
+    made = [T.StructField(tokens, T.ArrayType(T.IntegerType())), T.StructField(restored, T.BooleanType())]
     return (docs.mapInArrow(run, T.StructType([*fields, *made]))
-            .select(*(f.name for f in fields), "tokens", F.size("tokens").alias("n_tokens"), "restored"))
+            .select(*(f.name for f in fields), tokens, F.size(tokens).alias(free_name(docs, "n_tokens")), restored))
