@@ -9,6 +9,7 @@ stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripline.llm import decontamination, line_templates, sentencepiece_viterbi, simhash
 from tripline.llm.common import stored, table
@@ -17,7 +18,8 @@ from tripline.llm.queries import default_model, judged_documents
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality rules reject."""
-    return judged_documents(spark, docs, data_dir).where("rules.kept").select(docs.columns)
+    judged = judged_documents(spark, docs, data_dir)
+    return judged.where(F.col(judged.columns[-1])["kept"]).select(docs.columns)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark items."""
     marked = decontamination.mark_contamination(docs, table(spark, data_dir, "benchmark"))
-    return marked.where(~decontamination.contaminated()).select(docs.columns)
+    return marked.where(~decontamination.contaminated(marked.columns[-1])).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
