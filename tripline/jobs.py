@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tripline import config, storage
 from tripline.functions import geo
 from tripline.functions.timefn import ntz
-from tripline.operators import filters, normalize, quality, quantiles, rollups, zones
+from tripline.operators import drops, filters, normalize, quality, quantiles, rollups, zones
 from tripline.plans import ingest as ingest_plan
 from tripline.plans.warehouse import (Warehouse, read_quarantine, read_sketches, read_summary,
                                       read_trips, read_trips_stored)
@@ -473,6 +473,13 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded")))
 
 
+def explain_dropped_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: rows that were loaded, and those that failed each rule first."""
+    return drops.explain_dropped(*(_read(spark, data_dir, name) for name in (
+        tables.MODERN, tables.TRIPS_2009, tables.TRIPS_2010, tables.TRIP_FILES, tables.ZONE_LOOKUP)),
+        _yellow_index(spark, data_dir))
+
+
 # ---------------------------------------------------------------- database
 
 def _database_url(spark: SparkSession, data_dir: str) -> str:
@@ -660,6 +667,27 @@ FROM (SELECT source_file, count(*) AS n FROM (SELECT source_file FROM yellow_tri
       SELECT source_file FROM yellow_trips_2009 UNION ALL SELECT source_file FROM yellow_trips_2010)
       GROUP BY 1) r
 LEFT JOIN (SELECT source_file, count(*) AS n FROM trip GROUP BY 1) t USING (source_file)"""
+DROPPED_TRIPS_SQL = TRIP_TABLE_SQL + """
+, outcomes AS (
+  SELECT source_file, CASE
+    WHEN NOT coalesce(tpep_pickup_datetime BETWEEN TIMESTAMP '2009-01-01' AND TIMESTAMP '2023-03-31', false) THEN 'pickup_time'
+    WHEN PULocationID IS NULL OR PULocationID > 263 OR PULocationID NOT IN (SELECT LocationID FROM zone_lookup) THEN 'pickup_zone'
+    WHEN DOLocationID IS NULL OR DOLocationID > 263 OR DOLocationID NOT IN (SELECT LocationID FROM zone_lookup) THEN 'dropoff_zone'
+    WHEN passenger_count IS NULL OR isnan(passenger_count) OR tpep_dropoff_datetime IS NULL THEN 'incomplete'
+    ELSE 'loaded' END AS outcome
+  FROM yellow_trips
+  UNION ALL
+  SELECT source_file, CASE
+    WHEN rid NOT IN (SELECT rid FROM windowed) THEN 'pickup_time'
+    WHEN rid NOT IN (SELECT rid FROM matches WHERE side = 'pu') THEN 'pickup_zone'
+    WHEN rid NOT IN (SELECT rid FROM matches WHERE side = 'do') THEN 'dropoff_zone'
+    WHEN p IS NULL OR dropoff_ts IS NULL THEN 'incomplete' ELSE 'loaded' END
+  FROM coord
+  UNION ALL
+  SELECT source_file, 'file_rejected' FROM raw_coord WHERE source_file NOT IN (SELECT path FROM accepted))
+SELECT source_file, CASE WHEN source_file IN (SELECT path FROM accepted) THEN outcome ELSE 'file_rejected' END,
+       CAST(count(*) AS BIGINT)
+FROM outcomes GROUP BY 1, 2"""
 CHUNK_START_SQL = ("CAST(DATE '1970-01-01' + INTERVAL (7 * CAST(floor(datediff('day', DATE '1970-01-01', "
                    "CAST(pickup_datetime AS DATE)) / 7) AS BIGINT)) DAY AS TIMESTAMP)")
 PARTITIONED_TRIPS_SQL = TRIP_TABLE_SQL + f"""
@@ -702,6 +730,7 @@ ORACLE_SQL.update({
     "long_trips_by_pickup_zone": LONG_TRIPS_BY_ZONE_SQL,
     "export_day_counts": DAY_COUNTS_SQL,
     "load_audit": LOAD_AUDIT_SQL,
+    "explain_dropped_trips": DROPPED_TRIPS_SQL,
     "write_time_partitioned": PARTITIONED_TRIPS_SQL,
     "list_trip_chunks": TRIP_CHUNKS_SQL,
     "trips_in_time_range": TIME_RANGE_SQL,

@@ -175,3 +175,42 @@ def match_points(df: DataFrame, lon: str, lat: str, index: ZoneIndex,
         & F.col("_py").between(F.col("_y0") - tol, F.col("_y1") + tol)
         & geo.contains("_edges", "_np", "_px", "_py"))
     return joined.drop("_cx", "_cy", "_x0", "_y0", "_x1", "_y1", "_np", "_edges", "_px", "_py")
+
+
+def zone_cells(**indexes: ZoneIndex) -> DataFrame:
+    """One row per grid cell with the outlines of each index that reach into it.
+
+    Every index gives an array column of its name; all must share one cell size. The table
+    is checked for its size and broadcast if it is small, like the index itself.
+    """
+    out = None
+    for name, index in indexes.items():
+        cells = index.cells.groupBy("cx", "cy").agg(F.collect_list(F.struct(
+            F.col("LocationID").cast("bigint").alias("id"), "min_lon", "min_lat", "max_lon", "max_lat", "nparts",
+            "edges")).alias(name))
+        out = cells if out is None else out.join(cells, ["cx", "cy"], "full_outer")
+    return broadcast_if_small(out)
+
+
+def with_zone_ids(df: DataFrame, lon: str, lat: str, cells: DataFrame, cell_degrees: float, **named: str) -> DataFrame:
+    """``df`` with the ids of all zones that hold each row's point, one row per row of ``df``.
+
+    ``named`` maps new array columns to the columns of ``zone_cells`` they are looked up in. An
+    id stands once in its array even if several of its outlines hold the point. A point that
+    is NULL, NaN or outside every outline gets an empty array.
+    """
+    own = ["_cx", "_cy", "_px", "_py"]
+    real = ~F.isnan(lon) & ~F.isnan(lat)
+    x, y = F.when(real, F.col(lon)), F.when(real, F.col(lat))
+    near = cells.select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"),
+                        *(F.col(c).alias(f"_{c}") for c in named.values()))
+    points = df.select("*", x.alias("_px"), y.alias("_py"), F.floor(x / cell_degrees).alias("_cx"),
+                       F.floor(y / cell_degrees).alias("_cy"))
+    tol = repr(geo.EDGE_TOLERANCE)
+    found = {name: F.expr(
+        f"coalesce(array_distinct(transform(filter(_{c}, z -> _px BETWEEN z.min_lon - {tol} AND z.max_lon + {tol}"
+        f" AND _py BETWEEN z.min_lat - {tol} AND z.max_lat + {tol}"
+        f" AND {geo.contains_sql('z.edges', 'z.nparts', '_px', '_py')}), z -> z.id)), array())")
+        for name, c in named.items()}
+    return (points.join(near, ["_cx", "_cy"], "left")
+            .select(*df.columns, *(ids.alias(name) for name, ids in found.items())))

@@ -63,3 +63,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def list_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> list[str]:
+    """Paths of the files below ``path``, at any depth, whose name ends with ``suffix``."""
+    fs, hpath = _fs(spark, path)
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName().endswith(suffix):
+            found.append(file.toString())
+    return found
