@@ -76,7 +76,8 @@ def test_trip_keys_do_not_depend_on_order_or_other_rows(spark, scratch):
     folder = write_raw(spark, f"{scratch}/raw")
     wh = Warehouse(f"{scratch}/wh")
     _load(spark, folder, wh)
-    trips = read_trips(spark, wh).select(*CANONICAL_NAMES).withColumn("source_month", F.lit("2011-01"))
+    trips = read_trips(spark, wh).select(*CANONICAL_NAMES, "inserted_at", F.lit("2011-01").alias("source_month"),
+                                         F.lit("a file").alias("source_file"))
     twice = trips.union(trips)
     keys = [r.trip_key for r in with_trip_keys(twice).collect()]
     other = {r.trip_key for r in with_trip_keys(twice.orderBy(F.desc("dropoff_datetime")).repartition(3)).collect()}

@@ -10,6 +10,7 @@ database loads) work in a folder of their own.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tripline.plans import ingest as ingest_plan
 from tripline.plans.warehouse import (Warehouse, read_quarantine, read_sketches, read_summary,
                                       read_trips, read_trips_stored)
 from tripline.schemas import CANONICAL_NAMES, TRIP_TABLE_COLUMNS, validate_schema
-from tripline.session import apply_settings, warehouse_for
+from tripline.session import apply_settings, broadcast_if_small, warehouse_for
 from tripline.sources import delivery, layouts, tables
 
 
@@ -370,6 +371,22 @@ def refresh_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summary(spark, wh)
 
 
+def rebuild_trip_table(spark: SparkSession, data_dir: str, service_zones=None) -> DataFrame:
+    """The trip table dropped and loaded anew with more zones for trips with coordinates.
+
+    ``service_zones`` defaults to all of the lookup. The rebuilt table gets a version of its own;
+    tables that other jobs read stay as they are.
+    """
+    from tripline.plans import versions
+    root = warehouse_for(spark, data_dir, "versions")
+    if versions.current_version(spark, root) is None:
+        versions.publish(spark, root, loaded_warehouse(spark, data_dir))
+    raw = ingest_plan.RawInputs.from_folder(spark, data_dir)
+    if service_zones is None:
+        service_zones = [r[0] for r in raw.lookup.select("service_zone").distinct().collect()]
+    return read_trips(spark, versions.rebuild(spark, root, raw, _read(spark, data_dir, tables.TRIP_FILES), service_zones))
+
+
 def _corrected_path(spark: SparkSession, data_dir: str) -> str:
     """The accepted path delivered most often (latest first among ties)."""
     found = delivery.discover_trip_files(_read(spark, data_dir, tables.TRIP_FILES))
@@ -434,6 +451,26 @@ def export_backfill(spark: SparkSession, data_dir: str, first_date: dt.date | No
             .select(*export.EXPORT_COLUMNS))
 
 
+def export_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips to add to and withdraw from the external system after files were corrected.
+
+    The export of the earlier content is brought up to date with the returned rows.
+    """
+    from tripline.operators import corrections
+    location, earlier = _read(spark, data_dir, tables.ZONE_LOOKUP), _read(spark, data_dir, tables.SUPERSEDED)
+    corrected = _read(spark, data_dir, tables.MODERN).join(
+        broadcast_if_small(earlier.select("source_file").distinct()), "source_file", "left_semi")
+    before = corrections.exportable(earlier, location)
+    wh = Warehouse(f"{warehouse_for(spark, data_dir, 'corrections')}/{uuid.uuid4().hex}")
+    rows = _materialize(spark, corrections.corrections(before, corrections.exportable(corrected, location)),
+                        wh.path("corrections"))
+    # What the external system got from the first content, as additions to nothing.
+    exported = corrections.corrections(before.limit(0), before)
+    corrections.write_export(exported, wh.path("export"))
+    corrections.apply_corrections(spark, rows, wh.path("export"))
+    return rows
+
+
 def export_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from tripline.operators import export
     return export.day_counts(read_trips_stored(spark, loaded_warehouse(spark, data_dir)))
@@ -731,6 +768,9 @@ ORACLE_SQL.update({
     "export_day_counts": DAY_COUNTS_SQL,
     "load_audit": LOAD_AUDIT_SQL,
     "explain_dropped_trips": DROPPED_TRIPS_SQL,
+    "rebuild_trip_table": LOADED_TRIPS_SQL.replace(
+        "WHERE LocationID IN (SELECT LocationID FROM zone_lookup WHERE service_zone = 'Yellow Zone')",
+        "WHERE LocationID IN (SELECT LocationID FROM zone_lookup)"),
     "write_time_partitioned": PARTITIONED_TRIPS_SQL,
     "list_trip_chunks": TRIP_CHUNKS_SQL,
     "trips_in_time_range": TIME_RANGE_SQL,

@@ -12,15 +12,29 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import storage
-from tripline.schemas import TRIP_TABLE_COLUMNS
+from tripline.schemas import CANONICAL_NAMES, TRIP_TABLE_COLUMNS
 
 EXPORT_COLUMNS = TRIP_TABLE_COLUMNS + ["trip_key", "export_date"]
 
 
+def trip_content() -> Column:
+    """A hash of a trip's source month and values; equal trips of a month share it."""
+    # Adding zero makes 0.0 of -0.0, which equals it.
+    values = [F.col(c) + F.lit(0.0) if c in ("trip_distance", "fare_amount") else F.col(c)
+              for c in ("source_month", *CANONICAL_NAMES)]
+    parts = [F.coalesce(v.cast("string"), F.lit("")) for v in values]
+    return F.sha2(F.concat_ws("|", *parts), 256)
+
+
+def trip_key(content: Column | str, number: Column | str) -> Column:
+    """The key of a trip: its content and its number among equal trips, from 1."""
+    return F.sha2(F.concat_ws("|", content, number), 256)
+
+
 def export_rows(trips_stored: DataFrame, first_date: dt.date, last_date: dt.date) -> DataFrame:
     """Trips inserted on dates first_date..last_date, with key and export date."""
     lo = F.lit(f"{first_date} 00:00:00").cast("timestamp_ntz")

@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from tripline import config, storage
 from tripline.functions.timefn import chunk_start
+from tripline.operators.export import trip_content, trip_key
 from tripline.operators.filters import drop_incomplete
 from tripline.operators.normalize import normalize_all
 from tripline.operators.quality import check_location_key, location_violations, tag_unknown_zones
@@ -114,13 +115,12 @@ def with_trip_keys(rows: DataFrame) -> DataFrame:
 
     Neither the order of a file's rows nor rows that a corrected file adds or
     drops change the key of another trip. Equal trips are numbered among
-    themselves only, so no task holds more than they are.
+    themselves only, so no task holds more than they are. Those of the file that came first
+    have the lower numbers, so keys don't move between files when a month is loaded again.
     """
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("source_month", *CANONICAL_NAMES)]
-    content = F.sha2(F.concat_ws("|", *parts), 256)
-    number = F.row_number().over(Window.partitionBy("_content").orderBy("_content"))
-    return (rows.withColumn("_content", content).withColumn("_number", number)
-            .withColumn("trip_key", F.sha2(F.concat_ws("|", "_content", "_number"), 256))
+    number = F.row_number().over(Window.partitionBy("_content").orderBy("inserted_at", "source_file"))
+    return (rows.withColumn("_content", trip_content()).withColumn("_number", number)
+            .withColumn("trip_key", trip_key("_content", "_number"))
             .drop("_content", "_number"))
 
 
@@ -189,9 +189,10 @@ def _journal_days(spark: SparkSession, wh: Warehouse) -> tuple[set, list]:
     return days, folders
 
 
-def stored_zone_index(spark: SparkSession, raw: RawInputs, wh: Warehouse) -> ZoneIndex:
+def stored_zone_index(spark: SparkSession, raw: RawInputs, wh: Warehouse,
+                      service_zones=config.YELLOW_SERVICE_ZONES) -> ZoneIndex:
     """The zone index, written once so that a load's joins read it instead of building it anew."""
-    built = build_zone_index(prepare_zones(raw.shapes, raw.lookup))
+    built = build_zone_index(prepare_zones(raw.shapes, raw.lookup, service_zones))
     path = wh.path(f"zone_index/{uuid.uuid4().hex[:12]}")
     built.cells.write.parquet(path)
     return ZoneIndex(broadcast_if_small(spark.read.parquet(path)), built.cell_degrees)

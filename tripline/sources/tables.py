@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 MODERN = "yellow_trips"
+SUPERSEDED = "yellow_trips_superseded"
 TRIPS_2009 = "yellow_trips_2009"
 TRIPS_2010 = "yellow_trips_2010"
 ZONE_LOOKUP = "zone_lookup"
 ZONE_SHAPES = "zone_shapes"
+REVISED_SHAPES = "zone_shapes_revised"
 TRIP_FILES = "trip_files"
 
 

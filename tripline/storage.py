@@ -41,11 +41,15 @@ def delete(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
+def rename(spark: SparkSession, source: str, target: str, new: bool = False) -> None:
+    """Move a file or folder. With ``new`` the target must not exist yet."""
     fs, src = _fs(spark, source)
     jvm = spark.sparkContext._jvm
     dst = jvm.org.apache.hadoop.fs.Path(target)
     fs.mkdirs(dst.getParent())
+    # A folder would be moved into an existing one.
+    if new and fs.exists(dst):
+        raise OSError(f"{target} exists already")
     if not fs.rename(src, dst):
         raise OSError(f"could not move {source} to {target}")
 
