@@ -190,20 +190,70 @@ def outline_to_wkt(kind, outline) -> Column:
 
 
 EDGE_STRUCT_SQL = "array<struct<part:int,x1:double,y1:double,x2:double,y2:double>>"
+GEOMETRY_SQL = "ARRAY<ARRAY<ARRAY<ARRAY<DOUBLE>>>>"
+POINT_SQL = "STRUCT<x: DOUBLE, y: DOUBLE>"
+# A zone outline as a grid cell lists it (``tripline.operators.zones.zone_cells``).
+CANDIDATES_SQL = ("ARRAY<STRUCT<id: BIGINT, min_lon: DOUBLE, min_lat: DOUBLE, max_lon: DOUBLE, max_lat: DOUBLE, "
+                  f"nparts: INT, edges: {EDGE_STRUCT_SQL}>>")
 
 
-def register_sql_functions(spark: SparkSession) -> None:
-    """Make the geometry helpers callable from SQL as temporary functions.
+def zones_at_sql(candidates: str, px: str, py: str, tol: float = EDGE_TOLERANCE) -> str:
+    """The distinct ids of the candidate outlines that hold a point; an empty array for none."""
+    return (f"coalesce(array_distinct(transform(filter({candidates}, z -> {px} BETWEEN z.min_lon - {tol!r} AND "
+            f"z.max_lon + {tol!r} AND {py} BETWEEN z.min_lat - {tol!r} AND z.max_lat + {tol!r} AND "
+            f"{contains_sql('z.edges', 'z.nparts', px, py, tol)}), z -> z.id)), array())")
 
-    ``st_point(x, y)`` builds a point; ``st_contains_edges(edges, nparts, x, y)``
-    is the point-in-outline test used by the spatial join, over the edge
-    arrays of the zone index.
+
+def _each_point(change: str) -> str:
+    return f"transform(geom, part -> transform(part, ring -> transform(ring, p -> {change})))"
+
+
+def _geometry_functions(proj: LambertConic) -> dict[str, tuple[str, str, str]]:
+    """Name -> (parameters, result type, body) of the SQL functions."""
+    e, n, big_f, rho0 = proj.constants()
+    x = f"((p[0] - {proj.false_easting!r}D) * {proj.unit_m!r}D)"
+    y = f"({rho0!r}D - (p[1] - {proj.false_northing!r}D) * {proj.unit_m!r}D)"
+    t = f"pow(sqrt({x} * {x} + {y} * {y}) / {proj.semi_major_m * big_f!r}D, {1 / n!r}D)"
+    latitude = (f"degrees(aggregate(sequence(1, 8), pi() / 2 - 2 * atan({t}), (phi, i) -> pi() / 2 - 2 * atan({t} * "
+                f"pow((1 - {e!r}D * sin(phi)) / (1 + {e!r}D * sin(phi)), {e / 2!r}D))))")
+    text = "trim(regexp_replace(wkt, r'\\s+', ' '))"
+    nested = (f"translate(regexp_replace(regexp_replace(trim(regexp_replace({text}, '^[A-Za-z]+', '')), "
+              "r'\\s*([(),])\\s*', '$1'), '([^(), ]+) ([^(), ]+)', '[$1,$2]'), '()', '[]')")
+    part = ("concat('(', array_join(transform({part}, ring -> concat('(', array_join(transform(ring, "
+            "p -> concat_ws(' ', CAST(p[0] AS STRING), CAST(p[1] AS STRING))), ', '), ')')), ', '), ')')")
+    edges = ("flatten(transform(geom, (part, k) -> flatten(transform(part, ring -> transform(ring, (p, i) -> "
+             "named_struct('part', k + 1, 'x1', p[0], 'y1', p[1], 'x2', ring[(i + 1) % size(ring)][0], "
+             "'y2', ring[(i + 1) % size(ring)][1]))))))")
+    return {
+        "st_point": ("x DOUBLE, y DOUBLE", POINT_SQL, "named_struct('x', x, 'y', y)"),
+        "st_geomfromtext": ("wkt STRING", GEOMETRY_SQL,
+                            f"from_json(CASE upper(regexp_extract({text}, '^([A-Za-z]+)', 1)) WHEN 'POLYGON' THEN "
+                            f"concat('[', {nested}, ']') WHEN 'MULTIPOLYGON' THEN {nested} END, '{OUTLINE_JSON_TYPE}')"),
+        "st_astext": (f"geom {GEOMETRY_SQL}", "STRING",
+                      f"CASE WHEN size(geom) = 1 THEN concat('POLYGON ', {part.format(part='geom[0]')}) ELSE concat("
+                      f"'MULTIPOLYGON (', array_join(transform(geom, part -> {part.format(part='part')}), ', '), ')') END"),
+        "st_transform": (f"geom {GEOMETRY_SQL}", GEOMETRY_SQL, _each_point(
+            f"array(degrees(atan2({x}, {y}) / {n!r}D) + {proj.origin_lon!r}D, {latitude})")),
+        "st_flipcoordinates": (f"geom {GEOMETRY_SQL}", GEOMETRY_SQL, _each_point("array(p[1], p[0])")),
+        "st_edges": (f"geom {GEOMETRY_SQL}", EDGE_STRUCT_SQL, edges),
+        "st_contains_edges": (f"edges {EDGE_STRUCT_SQL}, nparts INT, px DOUBLE, py DOUBLE", "BOOLEAN",
+                              contains_sql("edges", "nparts", "px", "py")),
+        "st_intersects": (f"geom {GEOMETRY_SQL}, point {POINT_SQL}", "BOOLEAN",
+                          "size(geom) > 0 AND st_contains_edges(st_edges(geom), size(geom), point.x, point.y)"),
+        "st_zones_at": (f"candidates {CANDIDATES_SQL}, point {POINT_SQL}", "ARRAY<BIGINT>",
+                        zones_at_sql("candidates", "point.x", "point.y")),
+    }
+
+
+def register_sql_functions(spark: SparkSession, proj: LambertConic = NY_LONG_ISLAND_FEET) -> None:
+    """Make geometry callable from SQL as temporary functions.
+
+    A geometry is the nested array of an outline: parts, rings, points. ``st_geomfromtext`` and
+    ``st_astext`` read and write WKT, ``st_transform`` turns projected units into degrees of
+    longitude and latitude, ``st_flipcoordinates`` swaps the axes, ``st_point(x, y)`` builds a
+    point, and ``st_intersects(geometry, point)`` is true for points inside or on the border.
+    For many points, ``st_zones_at(candidates, point)`` gives the ids of all outlines that hold
+    a point among those of its grid cell.
     """
-    spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION st_point(x DOUBLE, y DOUBLE) "
-        "RETURNS STRUCT<x: DOUBLE, y: DOUBLE> RETURN named_struct('x', x, 'y', y)")
-    body = contains_sql("edges", "nparts", "px", "py")
-    spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION st_contains_edges("
-        f"edges {EDGE_STRUCT_SQL}, nparts INT, px DOUBLE, py DOUBLE) "
-        f"RETURNS BOOLEAN RETURN {body}")
+    for name, (parameters, result, body) in _geometry_functions(proj).items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS {result} RETURN {body}")

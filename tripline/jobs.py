@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tripline import config, storage
 from tripline.functions import geo
 from tripline.functions.timefn import ntz
-from tripline.operators import drops, filters, normalize, quality, quantiles, rollups, zones
+from tripline.operators import drops, filters, normalize, quality, quantiles, rollups, zone_revision, zones
 from tripline.plans import ingest as ingest_plan
 from tripline.plans.warehouse import (Warehouse, read_quarantine, read_sketches, read_summary,
                                       read_trips, read_trips_stored)
@@ -178,6 +178,12 @@ def assign_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("_do").cast("int").alias("DOLocationID"))
 
 
+def zone_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How 2009 and 2010 trip ends would move if the revised zone outlines replaced the current ones."""
+    tables.register_views(spark, data_dir, (tables.TRIPS_2009, tables.TRIPS_2010, tables.ZONE_SHAPES, tables.REVISED_SHAPES))
+    return zone_revision.zone_revision_impact(spark)
+
+
 # ---------------------------------------------------------------- location dimension
 
 def check_location_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,6 +235,33 @@ def pickup_daily_summary_named(spark: SparkSession, data_dir: str) -> DataFrame:
                                 _read(spark, data_dir, tables.ZONE_LOOKUP))
 
 
+def dropoff_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger and fare statistics per dropoff zone and day, for arrival planning."""
+    return rollups.dropoff_daily_summary(_trips(spark, data_dir))
+
+
+def zone_pair_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.zone_pair_monthly_counts(_trips(spark, data_dir))
+
+
+def trips_per_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.trips_per_hour_of_week(_trips(spark, data_dir))
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest number of trips under way at once on each day, to size the fleet."""
+    return rollups.trips_under_way(_trips(spark, data_dir))
+
+
+def trips_by_dropoff_zone(spark: SparkSession, data_dir: str, zone_ids=None) -> DataFrame:
+    """All trips that ended in the given zones (default: the airports), from the files that hold them."""
+    from tripline.plans.zone_files import trips_to_zones
+    if zone_ids is None:
+        airports = filters.filter_service_zone(_read(spark, data_dir, tables.ZONE_LOOKUP), ("Airports",))
+        zone_ids = [r["LocationID"] for r in airports.collect()]
+    return trips_to_zones(spark, loaded_warehouse(spark, data_dir), zone_ids)
+
+
 def sort_by_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trips(spark, data_dir).orderBy("pickup_datetime")
 
@@ -744,6 +777,20 @@ SELECT {TRIP_COLUMNS_SQL}, source_month,
             ELSE 'unknown_dropoff_zone' END
 FROM complete
 WHERE PULocationID NOT IN (SELECT LocationID FROM zone_lookup) OR DOLocationID NOT IN (SELECT LocationID FROM zone_lookup)"""
+DROPOFF_SUMMARY_SQL = TRIP_TABLE_SQL + """
+SELECT DOLocationID, CAST(CAST(dropoff_datetime AS DATE) AS TIMESTAMP), avg(passenger_count), min(passenger_count),
+       max(passenger_count), avg(fare_amount), min(fare_amount), max(fare_amount), CAST(count(*) AS BIGINT)
+FROM trip GROUP BY 1, 2"""
+ZONE_PAIRS_SQL = TRIP_TABLE_SQL + """
+SELECT PULocationID, DOLocationID, CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP), CAST(count(*) AS BIGINT),
+       sum(trip_distance), sum(fare_amount)
+FROM trip GROUP BY 1, 2, 3"""
+HOURS_OF_WEEK_SQL = TRIP_TABLE_SQL + """
+SELECT PULocationID, CAST((isodow(pickup_datetime) - 1) * 24 + hour(pickup_datetime) AS INTEGER), CAST(count(*) AS BIGINT)
+FROM trip GROUP BY 1, 2"""
+TO_AIRPORTS_SQL = TRIP_TABLE_SQL + f"""
+SELECT {TRIP_COLUMNS_SQL}, source_month, inserted_at FROM trip
+WHERE DOLocationID IN (SELECT LocationID FROM zone_lookup WHERE service_zone = 'Airports')"""
 FOREIGN_KEYS_SQL = TRIP_TABLE_SQL + """
 SELECT 'PULocationID', PULocationID, CAST(count(*) AS BIGINT) FROM complete
 WHERE PULocationID IS NOT NULL AND PULocationID NOT IN (SELECT LocationID FROM zone_lookup) GROUP BY 2
@@ -768,6 +815,10 @@ ORACLE_SQL.update({
     "export_day_counts": DAY_COUNTS_SQL,
     "load_audit": LOAD_AUDIT_SQL,
     "explain_dropped_trips": DROPPED_TRIPS_SQL,
+    "dropoff_daily_summary": DROPOFF_SUMMARY_SQL,
+    "zone_pair_monthly_counts": ZONE_PAIRS_SQL,
+    "trips_per_hour_of_week": HOURS_OF_WEEK_SQL,
+    "trips_by_dropoff_zone": TO_AIRPORTS_SQL,
     "rebuild_trip_table": LOADED_TRIPS_SQL.replace(
         "WHERE LocationID IN (SELECT LocationID FROM zone_lookup WHERE service_zone = 'Yellow Zone')",
         "WHERE LocationID IN (SELECT LocationID FROM zone_lookup)"),

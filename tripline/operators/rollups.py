@@ -7,11 +7,11 @@ task, not as its raw trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.numeric import round_half_even
-from tripline.functions.timefn import day_start
+from tripline.functions.timefn import day_start, month_start
 from tripline.schemas import SUMMARY_COLUMNS
 from tripline.session import broadcast_if_small
 
@@ -50,3 +50,48 @@ def name_summary(summary: DataFrame, location: DataFrame) -> DataFrame:
     names = location.select(F.col("LocationID").cast("int").alias("PULocationID"), "Borough", "Zone")
     joined = summary.join(broadcast_if_small(names), "PULocationID", "left")
     return joined.select("PULocationID", "day", "Borough", "Zone", *SUMMARY_COLUMNS[2:])
+
+
+def dropoff_daily_summary(trips: DataFrame) -> DataFrame:
+    """One row per dropoff zone and calendar day of arrival, whatever day the trip began."""
+    return trips.groupBy("DOLocationID", day_start("dropoff_datetime").alias("day")).agg(*summary_measures())
+
+
+def zone_pair_monthly_counts(trips: DataFrame) -> DataFrame:
+    """Trips, distance and fares per direction between two zones and month of pickup."""
+    return (trips.groupBy("PULocationID", "DOLocationID", month_start("pickup_datetime").alias("month"))
+            .agg(F.count(F.lit(1)).alias("num_trips"), F.sum("trip_distance").alias("total_distance"),
+                 F.sum("fare_amount").alias("total_fare")))
+
+
+def trips_per_hour_of_week(trips: DataFrame) -> DataFrame:
+    """Trips per pickup zone and whole hour since Monday midnight (0 to 167), all weeks together."""
+    hour = F.weekday("pickup_datetime") * 24 + F.hour("pickup_datetime")
+    return (trips.groupBy("PULocationID", hour.cast("int").alias("hour_of_week"))
+            .agg(F.count(F.lit(1)).alias("num_trips")))
+
+
+def trips_under_way(trips: DataFrame) -> DataFrame:
+    """(day, peak_trips, peak_start, busy_seconds): the most trips under way at once on each day.
+
+    A trip is under way from its pickup until just before its dropoff. It is cut at midnights
+    into one piece per day, so days are counted independently of each other. Pieces become
+    steps of +1 and -1 that are summed per instant before they are ordered, so one task holds
+    at most a day's 86,400 seconds, however many trips there are.
+    """
+    start, end = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    last = (end - F.expr("INTERVAL 1 MICROSECOND")).cast("date")
+    pieces = (trips.where(end > start)
+              .select(start.alias("start"), end.alias("end"), F.explode(F.sequence(start.cast("date"), last)).alias("date"))
+              .select(F.col("date").cast("timestamp_ntz").alias("day"),
+                      F.date_add("date", 1).cast("timestamp_ntz").alias("midnight"), "start", "end")
+              .select("day", F.greatest("start", "day").alias("start"), F.least("end", "midnight").alias("end")))
+    seconds = F.timestamp_diff("SECOND", F.col("start"), F.col("end"))
+    steps = pieces.select("day", F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("step"), seconds.alias("busy")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("step"), F.lit(0).cast("bigint").alias("busy")))))
+    instants = steps.groupBy("day", "at").agg(F.sum("step").alias("step"), F.sum("busy").alias("busy"))
+    running = instants.withColumn("under_way", F.sum("step").over(Window.partitionBy("day").orderBy("at")))
+    return (running.groupBy("day").agg(F.max("under_way").alias("peak_trips"),
+                                       F.min_by("at", F.struct(-F.col("under_way"), "at")).alias("peak_start"),
+                                       F.sum("busy").alias("busy_seconds")))

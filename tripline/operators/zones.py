@@ -88,6 +88,14 @@ def _points(outline: Column) -> Column:
     return F.flatten(F.flatten(outline))
 
 
+def outline_box() -> list[Column]:
+    """The bounding box of ``outline``."""
+    pts = _points(F.col("outline"))
+    lon, lat = F.transform(pts, lambda p: p[0]), F.transform(pts, lambda p: p[1])
+    return [F.array_min(lon).alias("min_lon"), F.array_min(lat).alias("min_lat"),
+            F.array_max(lon).alias("max_lon"), F.array_max(lat).alias("max_lat")]
+
+
 def prepare_zones(shapes: DataFrame, lookup: DataFrame, service_zones=config.YELLOW_SERVICE_ZONES,
                   proj: geo.LambertConic = geo.NY_LONG_ISLAND_FEET) -> DataFrame:
     """Outlines of the chosen service zones, in degrees, with lookup names and bounding box.
@@ -97,13 +105,8 @@ def prepare_zones(shapes: DataFrame, lookup: DataFrame, service_zones=config.YEL
     chosen = filter_service_zone(lookup, service_zones).select("LocationID", "Borough", "Zone", "service_zone")
     outlines = shapes.select("OBJECTID", "LocationID", "wkt")
     deg = outlines_in_degrees(outlines.join(broadcast_if_small(chosen), "LocationID"), proj)
-    pts = _points(F.col("outline"))
     return deg.select(
-        "OBJECTID", "LocationID", "Borough", "Zone", "service_zone",
-        F.array_min(F.transform(pts, lambda p: p[0])).alias("min_lon"),
-        F.array_min(F.transform(pts, lambda p: p[1])).alias("min_lat"),
-        F.array_max(F.transform(pts, lambda p: p[0])).alias("max_lon"),
-        F.array_max(F.transform(pts, lambda p: p[1])).alias("max_lat"),
+        "OBJECTID", "LocationID", "Borough", "Zone", "service_zone", *outline_box(),
         geo.outline_to_wkt("kind", "outline").alias("geometry"),
         "outline")
 
@@ -206,11 +209,6 @@ def with_zone_ids(df: DataFrame, lon: str, lat: str, cells: DataFrame, cell_degr
                         *(F.col(c).alias(f"_{c}") for c in named.values()))
     points = df.select("*", x.alias("_px"), y.alias("_py"), F.floor(x / cell_degrees).alias("_cx"),
                        F.floor(y / cell_degrees).alias("_cy"))
-    tol = repr(geo.EDGE_TOLERANCE)
-    found = {name: F.expr(
-        f"coalesce(array_distinct(transform(filter(_{c}, z -> _px BETWEEN z.min_lon - {tol} AND z.max_lon + {tol}"
-        f" AND _py BETWEEN z.min_lat - {tol} AND z.max_lat + {tol}"
-        f" AND {geo.contains_sql('z.edges', 'z.nparts', '_px', '_py')}), z -> z.id)), array())")
-        for name, c in named.items()}
+    found = {name: F.expr(geo.zones_at_sql(f"_{c}", "_px", "_py")) for name, c in named.items()}
     return (points.join(near, ["_cx", "_cy"], "left")
             .select(*df.columns, *(ids.alias(name) for name, ids in found.items())))
