@@ -8,9 +8,10 @@ words then adds them up to the counts of all shorter phrases.
 
 Most windows end early: a phrase can only be frequent if every pair of neighbours in it is.
 A first pass counts the hashes of all pairs and leaves a bitmap of fixed size with the
-frequent ones. A window is padded from the first pair that the bitmap lacks, so rare word
-sequences cost no shuffle. Hashes that share a bit only leave a window longer than needed:
-the counts that decide are those of the words themselves.
+frequent ones and their words. A window is padded from the first pair that the bitmap lacks,
+and words outside all frequent pairs count for their language only, so rare word sequences
+cost no shuffle. Hashes that share a bit only leave a window longer than needed: the counts
+that decide are those of the words themselves.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ TOP = 2000
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 BREAK, PAD = ".", ""
 PAIR_BITS = 1 << 22
-RANK_PARTS = 64
+PARTS = 64
 LEADS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 
@@ -46,39 +47,46 @@ def _lead_windows(words: DataFrame, leads: list[str]) -> DataFrame:
     return shifted.select("lang", F.inline(F.arrays_zip(*leads))).where(F.col(leads[0]) != BREAK)
 
 
-def _pair_hash(first: str, second: str) -> Column:
-    return F.xxhash64("lang", first, second)
+def _word_hash(word: str) -> str:
+    return f"CAST(hash(lang, {word}) AS BIGINT) & 4294967295"
+
+
+def _pair_hash(first: str, second: str) -> str:
+    """The hashes of two words side by side, so that a pair's hash gives those of its words."""
+    return f"shiftleft({_word_hash(first)}, 32) | ({_word_hash(second)})"
 
 
 def frequent_pairs(words: DataFrame, min_count: int, bits: int = PAIR_BITS) -> Column:
-    """A bitmap (array of longs) in which every pair with ``min_count`` occurrences has its bit."""
+    """A bitmap (array of longs) for all pairs with ``min_count`` occurrences: a bit for each pair
+    in its first half and one for each word of such a pair in its second."""
     pairs = _lead_windows(words, LEADS[:2]).where(F.col("w2") != BREAK)
-    place = F.col("pair").bitwiseAND(F.lit(bits - 1))
-    cells = (pairs.groupBy(_pair_hash("w1", "w2").alias("pair")).count().where(F.col("count") >= min_count)
-             .groupBy(F.shiftright(place, 6).alias("cell"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(pair & 63 AS INT))")).alias("bits")))
-    bitmap = [0] * (bits // 64)
-    for row in cells.collect():  # at most bits / 64 rows, whatever the corpus
+    frequent = pairs.groupBy(F.expr(_pair_hash("w1", "w2")).alias("pair")).count().where(F.col("count") >= min_count)
+    cells = (frequent.select(F.explode(F.expr(
+        f"array(hash(pair) & {bits - 1}, {bits} + CAST(shiftrightunsigned(pair, 32) & {bits - 1} AS INT), "
+        f"{bits} + CAST(pair & {bits - 1} AS INT))")).alias("place"))
+        .groupBy(F.shiftright("place", 6).alias("cell"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, place & 63)")).alias("bits")))
+    bitmap = [0] * (bits // 32)
+    for row in cells.collect():  # at most bits / 32 rows, whatever the corpus
         bitmap[row["cell"]] = row["bits"]
     return F.split(F.lit(",".join(map(str, bitmap))), ",").cast("array<bigint>")
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
-    """(lang, length, phrase, n): phrases with ``min_count`` occurrences, and per language its
-    number of words in a row of length 0."""
+    """(lang, length, phrase, n): phrases with ``min_count`` occurrences and the words in them, and
+    per language its number of words in a row of length 0."""
     words = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), piece_words(F.col(text)).alias("words"))
     bitmap = frequent_pairs(words, min_count)
 
-    def goes_on(before: str, word: str) -> Column:
-        place = _pair_hash(before, word).bitwiseAND(F.lit(PAIR_BITS - 1))
-        return ((F.col(word) != BREAK)
-                & (F.getbit(F.get(bitmap, F.shiftright(place, 6).cast("int")), place.bitwiseAND(F.lit(63)).cast("int")) == 1))
+    def is_set(place: str) -> Column:
+        return F.getbit(F.get(bitmap, F.expr(f"shiftright({place}, 6)")), F.expr(f"{place} & 63")) == 1
 
-    windows, open_ = _lead_windows(words, LEADS), F.lit(True)
-    columns = [F.col("w1")]
+    windows = _lead_windows(words, LEADS)
+    goes_on = is_set(f"({PAIR_BITS} + CAST({_word_hash('w1')} & {PAIR_BITS - 1} AS INT))")
+    columns = [F.when(goes_on, F.col("w1")).otherwise(PAD).alias("w1")]
     for before, word in zip(LEADS, LEADS[1:]):
-        open_ = open_ & goes_on(before, word)
-        columns.append(F.when(open_, F.col(word)).otherwise(PAD).alias(word))
+        goes_on = goes_on & (F.col(word) != BREAK) & is_set(f"(hash({_pair_hash(before, word)}) & {PAIR_BITS - 1})")
+        columns.append(F.when(goes_on, F.col(word)).otherwise(PAD).alias(word))
     longest = windows.select("lang", *columns).groupBy("lang", *LEADS).count()
     sums = longest.rollup("lang", *LEADS).agg(F.sum("count").alias("n")).where("lang IS NOT NULL")
     length = sum(F.col(w).isNotNull().cast("int") for w in LEADS)
@@ -101,7 +109,10 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     counts as ``und``, repeated rows count each time, and an empty table gives no rows.
     """
     counts = stored(phrase_counts(docs, text, lang, min_count), "phrase-counts")
-    totals = counts.where("length = 0").select("lang", F.col("n").alias("words_n"))
+    # A language's total meets its phrases in parts, so that no task gets all of them.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS)).cast("int")
+    totals = counts.where("length = 0").select("lang", F.col("n").alias("words_n"),
+                                               F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
     parts = counts.where("length > 0").select("lang", "phrase", "n")
     candidates = counts.where("length > 1").select(
         "lang", "phrase", "length", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
@@ -113,7 +124,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     right = parts.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r"))
     wide = lambda c: f"CAST({c} AS DECIMAL(19, 0))"  # products of two may pass 64 bits
     score = F.expr(f"({wide('1000 * a')} * {wide('words_n')}) div ({wide('l')} * {wide('r')})")
-    scored = (cuts.join(left, ["lang", "first"]).join(right, ["lang", "rest"]).join(totals, "lang")
+    scored = (cuts.join(left, ["lang", "first"]).join(right, ["lang", "rest"])
+              .withColumn("part", part).join(totals, ["lang", "part"])
               .groupBy("lang", "phrase", "a", F.col("words_n").alias("n"))
               .agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")))
 
@@ -128,7 +140,6 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
 
     # A language is ranked in parts first, so that no task sorts all of its phrases.
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    part = F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS))
     best = (free.withColumn("part", part)
             .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
             .where(F.col("rank") <= top))
