@@ -28,7 +28,7 @@ MIN_COUNT = 100
 TOP = 2000
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 BREAK, PAD = ".", ""
-PAIR_BITS = 1 << 22
+PAIR_BITS = 1 << 20  # the bitmap is part of the query plan, which should stay small
 PARTS = 64
 LEADS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
