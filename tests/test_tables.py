@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tripline import jobs
 from tripline.operators import export, rollups
 from tripline.plans import chunks, ingest
 from tripline.plans.staged_load import load_staged
@@ -179,3 +180,16 @@ def test_aggregate_stream_follows_a_corrected_source(spark, scratch):
     days = {r.day for r in read_summary(spark, target).collect()}
     assert ts("2011-01-31 00:00:00") not in days
     assert bag(read_summary(spark, target)) == bag(rollups.pickup_daily_summary(read_trips(spark, wh)))
+
+
+def test_export_reads_only_the_months_that_arrived(world):
+    spark, _, wh, _ = world
+    stored = read_trips_stored(spark, wh)
+    for day in [r[0] for r in stored.select(F.col("inserted_at").cast("date")).distinct().collect()]:
+        pruned = jobs._trips_inserted(spark, wh, day, day)
+        assert bag(export.export_rows(pruned, day, day)) == bag(export.export_rows(stored, day, day))
+        assert pruned.select("source_month").distinct().count() == 1
+        assert "PartitionFilters: [isnotnull(source_month" in pruned._jdf.queryExecution().executedPlan().toString()
+    assert jobs._trips_inserted(spark, wh, dt.date(1999, 1, 1), dt.date(1999, 1, 2)).count() == 0
+    lo, hi = stored.agg(F.min("inserted_at").cast("date"), F.max("inserted_at").cast("date")).first()
+    assert jobs._insert_dates(spark, wh) == (lo, hi)

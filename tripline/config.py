@@ -45,3 +45,6 @@ GRID_CELL_DEGREES = 0.01
 
 # Largest number of rows in one Parquet file of the trip table.
 TRIP_ROWS_PER_FILE = 5_000_000
+
+# Rows that one task sorts and writes when trips are clustered (about 150 MB).
+CLUSTERED_ROWS_PER_TASK = 2_000_000

@@ -21,7 +21,7 @@ from tripline.functions import geo
 from tripline.functions.timefn import ntz
 from tripline.operators import drops, filters, normalize, quality, quantiles, rollups, zone_revision, zones
 from tripline.plans import ingest as ingest_plan
-from tripline.plans.warehouse import (Warehouse, read_quarantine, read_sketches, read_summary,
+from tripline.plans.warehouse import (Warehouse, month_filter, read_ledger, read_quarantine, read_sketches, read_summary,
                                       read_trips, read_trips_stored)
 from tripline.schemas import CANONICAL_NAMES, TRIP_TABLE_COLUMNS, validate_schema
 from tripline.session import apply_settings, broadcast_if_small, warehouse_for
@@ -445,11 +445,19 @@ def reload_corrected_source(spark: SparkSession, data_dir: str, source_file: str
 # ---------------------------------------------------------------- exports
 
 def _insert_dates(spark: SparkSession, wh: Warehouse):
-    row = read_trips_stored(spark, wh).agg(F.min("inserted_at").cast("date").alias("lo"),
-                                           F.max("inserted_at").cast("date").alias("hi")).first()
+    """First and last insertion date, from the ledger: trips are inserted when their file first arrives."""
+    row = read_ledger(spark, wh).agg(F.min("first_delivered_at").cast("date").alias("lo"),
+                                     F.max("first_delivered_at").cast("date").alias("hi")).first()
     return row["lo"], row["hi"]
 
 
+def _trips_inserted(spark: SparkSession, wh: Warehouse, first_date: dt.date, last_date: dt.date) -> DataFrame:
+    """The stored trips of the source months with a file that first arrived in the range; others aren't read."""
+    arrived = F.col("first_delivered_at").cast("date").between(F.lit(first_date), F.lit(last_date))
+    months = [r[0] for r in read_ledger(spark, wh).where(arrived).select("source_month").distinct().collect()]
+    return read_trips_stored(spark, wh).where(month_filter(months))
+
+
 def daily_export(spark: SparkSession, data_dir: str, export_date: dt.date | None = None) -> DataFrame:
     """Export the trips inserted on ``export_date`` (default: the day before the run, in UTC)."""
     from tripline.operators import export
@@ -457,7 +465,7 @@ def daily_export(spark: SparkSession, data_dir: str, export_date: dt.date | None
     if export_date is None:
         export_date = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
     target = wh.path("exports")
-    rows = export.export_rows(read_trips_stored(spark, wh), export_date, export_date)
+    rows = export.export_rows(_trips_inserted(spark, wh, export_date, export_date), export_date, export_date)
     export.replace_dates(spark, rows, target, export_date, export_date)
     return spark.read.schema(rows.schema).parquet(target).where(F.col("export_date") == F.lit(export_date)) \
         .select(*export.EXPORT_COLUMNS)
@@ -474,7 +482,7 @@ def export_backfill(spark: SparkSession, data_dir: str, first_date: dt.date | No
     lo, hi = _insert_dates(spark, wh)
     first_date, last_date = first_date or lo, last_date or hi
     target = wh.path("exports")
-    rows = export.export_rows(read_trips_stored(spark, wh), first_date, last_date)
+    rows = export.export_rows(_trips_inserted(spark, wh, first_date, last_date), first_date, last_date)
     export.replace_dates(spark, rows, target, first_date, last_date)
     feed = wh.path("export_feed")
     sent = spark.read.schema(rows.schema).parquet(feed) if storage.is_table(spark, feed) else None

@@ -128,7 +128,9 @@ def compact(spark: SparkSession, wh: Warehouse, as_of: str | None = None, age_da
     rows = (read_trips_stored(spark, wh).where(F.col("source_month").isin(months))
             .join(keys, ["chunk_start", "source_month"], "left_semi"))
     new_root, old_root = swap.staging_folder(wh.path("_swap"), "trips")
-    write_clustered(rows, new_root)
+    # As many tasks as the rows to rewrite need, whatever the session's shuffle setting.
+    tasks = -(-sum(r["rows"] for r in chosen) // config.CLUSTERED_ROWS_PER_TASK)
+    write_clustered(rows, new_root, max(tasks, spark.sparkContext.defaultParallelism))
     swap.swap_in(spark, wh.trips, new_root, old_root,
                  [leaf_name(r["source_month"], r["chunk_start"]) for r in chosen])
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
