@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from tripline import config, storage
 from tripline.functions import geo
-from tripline.functions.timefn import ntz
 from tripline.operators import drops, filters, normalize, quality, quantiles, rollups, zone_revision, zones
 from tripline.plans import ingest as ingest_plan
 from tripline.plans.warehouse import (Warehouse, month_filter, read_ledger, read_quarantine, read_sketches, read_summary,
