@@ -41,11 +41,6 @@ def parse_text_timestamp(text) -> Column:
     return F.when(text.rlike(TEXT_TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def format_text_timestamp(ts) -> Column:
-    """Render whole seconds as 'yyyy-MM-dd HH:mm:ss'."""
-    return F.date_format(as_column(ts), TEXT_TIMESTAMP_FORMAT)
-
-
 def day_start(ts) -> Column:
     """Floor to midnight, as ``timestamp_ntz``."""
     return as_column(ts).cast("date").cast("timestamp_ntz")
