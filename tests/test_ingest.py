@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions import geo
 from tripline.operators import quantiles, rollups
-from tripline.plans import ingest
+from tripline.plans import ingest, publish
 from tripline.plans.warehouse import (Warehouse, read_quarantine, read_sketches, read_summary, read_trips,
                                       read_trips_stored)
 
@@ -188,3 +188,27 @@ def test_replay_in_delivery_order_equals_one_load(loaded):
     assert len(results) == 3
     assert bag(read_trips_stored(spark, replayed)) == bag(read_trips_stored(spark, wh))
     assert bag(read_summary(spark, replayed)) == bag(read_summary(spark, wh))
+
+
+def test_months_appear_one_at_a_time_with_their_aggregates(loaded):
+    spark, _, wh, scratch = loaded
+    target, area = Warehouse(f"{scratch}/monthly"), f"{scratch}/monthly/_publish/run"
+    rows = read_trips_stored(spark, wh).withColumn("reason", F.lit(None).cast("string"))
+    publish.prepare(spark, area, rows)
+    order = ["2009-05", "2010-03", "2011-02", "2011-01"]
+    publish.record(spark, area, order)
+    seen = []
+    for month in publish.move_in(spark, target, area):
+        seen.append(month)
+        trips = read_trips(spark, target)
+        assert {r[0] for r in trips.select("source_month").distinct().collect()} == set(seen)
+        assert bag(read_summary(spark, target)) == bag(rollups.pickup_daily_summary(trips))
+    assert seen == order
+    # January and February both hold trips of January 31 or earlier; emptying one leaves the other's share.
+    area = f"{scratch}/monthly/_publish/empty"
+    publish.prepare(spark, area, rows.limit(0))
+    publish.record(spark, area, ["2011-02"])
+    publish.finish(spark, target)
+    left = read_trips(spark, wh).where("source_month <> '2011-02'")
+    assert bag(read_trips(spark, target)) == bag(left)
+    assert bag(read_summary(spark, target)) == bag(rollups.pickup_daily_summary(left))

@@ -20,8 +20,8 @@ from tripline import config, storage
 from tripline.functions import geo
 from tripline.operators import drops, filters, normalize, quality, quantiles, rollups, zone_revision, zones
 from tripline.plans import ingest as ingest_plan
-from tripline.plans.warehouse import (Warehouse, month_filter, read_ledger, read_quarantine, read_sketches, read_summary,
-                                      read_trips, read_trips_stored)
+from tripline.plans.warehouse import (Warehouse, month_filter, read_ledger, read_quarantine, read_sketch_parts,
+                                      read_sketches, read_summary, read_trips, read_trips_stored)
 from tripline.schemas import CANONICAL_NAMES, TRIP_TABLE_COLUMNS, validate_schema
 from tripline.session import apply_settings, broadcast_if_small, warehouse_for
 from tripline.sources import delivery, layouts, tables
@@ -278,14 +278,18 @@ def distance_daily_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sketches(spark, loaded_warehouse(spark, data_dir))
 
 
+def _sketch_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_sketch_parts(spark, loaded_warehouse(spark, data_dir))
+
+
 def distance_sketch_rollup(spark: SparkSession, data_dir: str, first_day: str | None = None,
                            last_day: str | None = None) -> DataFrame:
-    return quantiles.merge_sketches(distance_daily_sketch(spark, data_dir), first_day, last_day)
+    return quantiles.merge_sketches(_sketch_parts(spark, data_dir), first_day, last_day)
 
 
 def distance_p90_threshold(spark: SparkSession, data_dir: str,
                            p: float = config.DEFAULT_PERCENTILE) -> DataFrame:
-    return quantiles.threshold_from_sketches(distance_daily_sketch(spark, data_dir), p)
+    return quantiles.threshold_from_sketches(_sketch_parts(spark, data_dir), p)
 
 
 def trips_above_p90(spark: SparkSession, data_dir: str, p: float = config.DEFAULT_PERCENTILE) -> DataFrame:
@@ -295,7 +299,7 @@ def trips_above_p90(spark: SparkSession, data_dir: str, p: float = config.DEFAUL
 
 def distance_percentile_by_horizon(spark: SparkSession, data_dir: str, horizons=("day", "week", "month"),
                                    p: float = config.DEFAULT_PERCENTILE) -> DataFrame:
-    sketches = distance_daily_sketch(spark, data_dir)
+    sketches = _sketch_parts(spark, data_dir)
     out = None
     for h in horizons:
         part = quantiles.percentile_by_horizon(sketches, h, p)
@@ -307,7 +311,7 @@ def _exact_p(spark: SparkSession, data_dir: str, p: float):
     """Exact percentile of the trip table's distances, searched within the sketches' range."""
     wh = loaded_warehouse(spark, data_dir)
     trips = read_trips(spark, wh)
-    return trips, quantiles.exact_percentile(trips, "trip_distance", p, sketches=read_sketches(spark, wh))
+    return trips, quantiles.exact_percentile(trips, "trip_distance", p, sketches=read_sketch_parts(spark, wh))
 
 
 def distance_p90_exact(spark: SparkSession, data_dir: str, p: float = config.DEFAULT_PERCENTILE) -> DataFrame:
@@ -395,12 +399,12 @@ def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def refresh_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the deliveries year by year; each load refreshes only the days it touches."""
-    apply_settings(spark)
-    wh = Warehouse(warehouse_for(spark, data_dir, "replayed"))
-    raw = ingest_plan.RawInputs.from_folder(spark, data_dir)
-    ingest_plan.load_in_delivery_order(spark, raw, _read(spark, data_dir, tables.TRIP_FILES), wh)
-    return read_summary(spark, wh)
+    """The daily summary of a table of its own, brought up to date source by source.
+
+    Months are published in order of first delivery, each with its own share of the aggregates,
+    so a refresh reads no trips of other months.
+    """
+    return read_summary(spark, loaded_warehouse(spark, data_dir, "replayed"))
 
 
 def rebuild_trip_table(spark: SparkSession, data_dir: str, service_zones=None) -> DataFrame:

@@ -24,13 +24,18 @@ from tripline import config
 from tripline.functions.timefn import day_start, month_start, week_start
 
 
-def daily_sketches(trips: DataFrame, k: int = config.SKETCH_K) -> DataFrame:
-    """One row per pickup day: count of non-NULL distances and their KLL sketch."""
-    return (trips.groupBy(day_start("pickup_datetime").alias("day"))
+def daily_sketches(trips: DataFrame, k: int = config.SKETCH_K, *sources: str) -> DataFrame:
+    """One row per pickup day (and source): count of non-NULL distances and their KLL sketch."""
+    return (trips.groupBy(*sources, day_start("pickup_datetime").alias("day"))
             .agg(F.count("trip_distance").alias("n"),
                  F.expr(f"kll_sketch_agg_double(trip_distance, {int(k)})").alias("sketch")))
 
 
+def merge_daily_sketches(parts: DataFrame) -> DataFrame:
+    """One sketch per day from those of several sources."""
+    return parts.groupBy("day").agg(F.sum("n").alias("n"), F.expr("kll_merge_agg_double(sketch)").alias("sketch"))
+
+
 def merge_sketches(sketches: DataFrame, first_day: str | None = None,
                    last_day: str | None = None) -> DataFrame:
     """One row: summed n and the merged sketch of the days in [first_day, last_day]."""

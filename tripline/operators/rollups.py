@@ -33,6 +33,31 @@ def pickup_daily_summary(trips: DataFrame) -> DataFrame:
             .agg(*summary_measures()).select(*SUMMARY_COLUMNS))
 
 
+def daily_summary_parts(trips: DataFrame, *sources: str) -> DataFrame:
+    """The daily summary as sums and counts per source, zone and day; parts of a day can be added up."""
+    return (trips.groupBy(*sources, "PULocationID", day_start("pickup_datetime").alias("day"))
+            .agg(F.sum("passenger_count").alias("passengers"), F.count("passenger_count").alias("passenger_counts"),
+                 F.min("passenger_count").alias("min_passenger_count"),
+                 F.max("passenger_count").alias("max_passenger_count"),
+                 F.sum("fare_amount").alias("fares"), F.count("fare_amount").alias("fare_amounts"),
+                 F.min("fare_amount").alias("min_fare_amount"), F.max("fare_amount").alias("max_fare_amount"),
+                 F.count(F.lit(1)).alias("num_trips")))
+
+
+def merge_summary_parts(parts: DataFrame) -> DataFrame:
+    """The daily pickup summary from the parts of all sources."""
+    def mean(total: str, count: str) -> F.Column:
+        return F.try_divide(F.sum(total).cast("double"), F.sum(count))
+
+    return (parts.groupBy("PULocationID", "day")
+            .agg(mean("passengers", "passenger_counts").alias("avg_passenger_count"),
+                 F.min("min_passenger_count").alias("min_passenger_count"),
+                 F.max("max_passenger_count").alias("max_passenger_count"),
+                 mean("fares", "fare_amounts").alias("avg_fare_amount"),
+                 F.min("min_fare_amount").alias("min_fare_amount"), F.max("max_fare_amount").alias("max_fare_amount"),
+                 F.sum("num_trips").alias("num_trips")).select(*SUMMARY_COLUMNS))
+
+
 def pickup_location_summary(trips: DataFrame) -> DataFrame:
     """One row per pickup zone over all days."""
     return trips.groupBy("PULocationID").agg(*summary_measures())

@@ -10,18 +10,14 @@ of Spark jobs:
 3. anti-join the ledger to find pending months;
 4. normalize their rows from all three layouts, drop incomplete rows, tag
    unknown zone ids, attach ``inserted_at`` (the path's first delivery) and
-   a stable ``trip_key``; write that batch once to a staging folder, which
-   also cuts the lineage of the spatial join;
-5. write a journal of the days the load touches (old rows of the months and
-   new rows), so a restart knows which aggregate days to redo;
-6. replace each pending month's folder of the trip table and of the
-   quarantine with the staged rows;
-7. refresh the daily aggregates of the journal's days;
-8. append the ledger entries, then drop the journal.
-
-A stop at any point leaves either the ledger without the month (so it is
-loaded again from scratch, replacing whatever was half-written) or a
-finished month. Running again with no new delivery changes nothing.
+   a stable ``trip_key``; write them, their months' daily aggregates and the
+   ledger entries to a folder of the run;
+5. publish the months one at a time in order of first delivery, each with its
+   aggregates and its ledger entry (``tripline.plans.publish``).
+
+A stop during step 4 leaves the tables as they were, and the months are
+loaded again. A stop during step 5 is completed by the next run, before it
+looks for pending months. Running again with no new delivery changes nothing.
 """
 
 from __future__ import annotations
@@ -43,9 +39,8 @@ from tripline.operators.filters import drop_incomplete
 from tripline.operators.normalize import normalize_all
 from tripline.operators.quality import check_location_key, location_violations, tag_unknown_zones
 from tripline.operators.zones import ZoneIndex, build_zone_index, prepare_zones
-from tripline.plans import refresh, swap
-from tripline.plans.warehouse import (LEDGER, QUARANTINE_STORED, Warehouse, month_filter,
-                                      read_ledger, read_trips_stored)
+from tripline.plans import publish, swap
+from tripline.plans.warehouse import LEDGER, Warehouse, month_filter, read_ledger
 from tripline.schemas import CANONICAL_NAMES, LOCATION
 from tripline.sources import tables
 from tripline.sources.delivery import discover_trip_files
@@ -84,7 +79,7 @@ class LoadInterrupted(RuntimeError):
     """Raised by ``load_deliveries(stop_after=...)`` to rehearse a stop at a given step."""
 
 
-STEPS = ("stage", "journal", "replace", "refresh", "ledger")
+STEPS = ("prepare", "record", "first month")
 
 
 @dataclass
@@ -92,7 +87,6 @@ class LoadResult:
     batch_id: str | None
     months: list
     paths: int
-    days_refreshed: int
 
 
 def load_location(spark: SparkSession, lookup: DataFrame, wh: Warehouse) -> DataFrame:
@@ -178,20 +172,9 @@ def pending_sources(spark: SparkSession, deliveries: DataFrame, wh: Warehouse, f
     return months, month_paths
 
 
-def _journal_days(spark: SparkSession, wh: Warehouse) -> tuple[set, list]:
-    """Days recorded by journals of earlier loads that did not finish."""
-    days, folders = set(), []
-    for name in storage.list_dirs(spark, wh.journal):
-        folder = f"{wh.journal}/{name}"
-        folders.append(folder)
-        if storage.is_table(spark, folder):
-            days |= {r["d"] for r in spark.read.parquet(folder).collect()}
-    return days, folders
-
-
 def stored_zone_index(spark: SparkSession, raw: RawInputs, wh: Warehouse,
                       service_zones=config.YELLOW_SERVICE_ZONES) -> ZoneIndex:
-    """The zone index, written once so that a load's joins read it instead of building it anew."""
+    """The zone index, written once so that the joins of one or more loads read it instead of building it anew."""
     built = build_zone_index(prepare_zones(raw.shapes, raw.lookup, service_zones))
     path = wh.path(f"zone_index/{uuid.uuid4().hex[:12]}")
     built.cells.write.parquet(path)
@@ -216,14 +199,10 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
 
     with _step("pending"):
         swap.recover(spark, wh.trips, wh.path("_swap"), "trips")
+        publish.finish(spark, wh)
         months, month_paths = pending_sources(spark, deliveries, wh, force_paths)
-        old_days, old_journals = _journal_days(spark, wh)
     if not months and rejected_mode == "overwrite" and storage.is_table(spark, wh.location):
-        if old_days:
-            refresh.refresh_days(spark, wh, old_days, chunk_days)
-            for folder in old_journals:
-                storage.delete(spark, folder)
-        return LoadResult(None, [], 0, len(old_days))
+        return LoadResult(None, [], 0)
     found = discover_trip_files(deliveries)
     rejected = found.where(F.col("status") == "rejected").select("path", "reason", "last_delivered_at")
     with _step("location"):
@@ -231,7 +210,7 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
             lambda: load_location(spark, raw.lookup, wh),
             lambda: rejected.coalesce(1).write.mode(rejected_mode).parquet(wh.rejected))
     if not months:
-        return LoadResult(None, [], 0, 0)
+        return LoadResult(None, [], 0)
 
     batch_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
     # Small driver-side list: one entry per delivered path of the pending months.
@@ -242,65 +221,28 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
     if index is None:
         index = stored_zone_index(spark, raw, wh)
 
-    # 4. stage the batch once; later steps read the staged files.
-    staging = f"{wh.staging}/{batch_id}"
-    with _step("stage"):
-        known_paths = spark.createDataFrame(paths_info, month_paths.schema)
-        cleaned_rows(raw, paths, index, location, known_paths, chunk_days) \
-            .write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    checkpoint("stage")
-
-    # 5. journal of touched days: old rows of these months and the new rows.
-    with _step("journal"):
-        before = read_trips_stored(spark, wh).where(month_filter(months))
-        touched = old_days.union(*run_together(
-            lambda: refresh.distinct_days(before),
-            lambda: refresh.distinct_days(staged.where("reason IS NULL"))))
-        journal = f"{wh.journal}/{batch_id}"
-        spark.createDataFrame([(d,) for d in sorted(touched)], "d date").coalesce(1) \
-            .write.mode("overwrite").parquet(journal)
-    checkpoint("journal")
-
-    # 6. replace each pending month's folders, whole, by a staged copy.
-    with _step("replace"):
-        good = staged.where("reason IS NULL").select(
-            *CANONICAL_NAMES, "inserted_at", "trip_key", "source_file", "source_month", "chunk_start")
-        bad = staged.where("reason IS NOT NULL").select(*[f.name for f in QUARANTINE_STORED.fields])
-        names = [f"source_month={m}" for m in months]
-
-        def replace_trips() -> None:
-            new_root, old_root = swap.staging_folder(wh.path("_swap"), "trips")
-            # REBALANCE lets AQE split a hot leaf over several tasks and merge small ones.
-            (good.hint("rebalance", "source_month", "chunk_start").write.mode("overwrite")
-             .option("maxRecordsPerFile", config.TRIP_ROWS_PER_FILE)
-             .partitionBy("source_month", "chunk_start").parquet(new_root))
-            swap.swap_in(spark, wh.trips, new_root, old_root, names)
-
-        def replace_quarantine() -> None:
-            swap.recover(spark, wh.quarantine, wh.path("_swap"), "quarantine")
-            new_root, old_root = swap.staging_folder(wh.path("_swap"), "quarantine")
-            (bad.hint("rebalance", "source_month").write.mode("overwrite")
-             .partitionBy("source_month").parquet(new_root))
-            swap.swap_in(spark, wh.quarantine, new_root, old_root, names)
-
-        run_together(replace_trips, replace_quarantine)
-    checkpoint("replace")
-
-    # 7. aggregates of the touched days.
-    with _step("refresh"):
-        refresh.refresh_days(spark, wh, touched, chunk_days)
-    checkpoint("refresh")
-
-    # 8. ledger last, then the journal and staging folders this run wrote.
+    # 4. write all that the months bring; nothing is visible yet.
+    area = publish.new_area(wh)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    ledger_rows = [(r["path"], r["delivery_id"], r["source_month"], r["layout"], r["inserted_at"],
-                    batch_id, now) for r in paths_info]
-    spark.createDataFrame(ledger_rows, LEDGER).coalesce(1).write.mode("append").parquet(wh.ledger)
-    checkpoint("ledger")
-    for folder in old_journals + [journal, staging]:
-        storage.delete(spark, folder)
-    return LoadResult(batch_id, months, len(paths_info), len(touched))
+    ledger = spark.createDataFrame([(r["path"], r["delivery_id"], r["source_month"], r["layout"], r["inserted_at"],
+                                     batch_id, now) for r in paths_info], LEDGER)
+    with _step("prepare"):
+        known_paths = spark.createDataFrame(paths_info, month_paths.schema)
+        publish.prepare(spark, area, cleaned_rows(raw, paths, index, location, known_paths, chunk_days), ledger)
+    checkpoint("prepare")
+
+    # 5. one month after another, in order of first delivery.
+    first_seen: dict[str, dt.datetime] = {}
+    for row in paths_info:
+        month = row["source_month"]
+        first_seen[month] = min(first_seen.get(month, row["inserted_at"]), row["inserted_at"])
+    with _step("publish"):
+        publish.record(spark, area, sorted(months, key=lambda m: (first_seen[m], m)), batch_id)
+        checkpoint("record")
+        for _ in publish.move_in(spark, wh, area):
+            checkpoint("first month")
+    storage.delete(spark, area)
+    return LoadResult(batch_id, months, len(paths_info))
 
 
 def load_in_delivery_order(spark: SparkSession, raw: RawInputs, log: DataFrame, wh: Warehouse,
@@ -308,8 +250,7 @@ def load_in_delivery_order(spark: SparkSession, raw: RawInputs, log: DataFrame,
     """Replay the delivery log in order of delivery, one load per ``period`` of deliveries.
 
     Each load sees the log up to the end of its period, so late files,
-    stray dates and corrected re-deliveries arrive in their historical order
-    and every load refreshes only the days it touches.
+    stray dates and corrected re-deliveries arrive in their historical order.
     """
     unit = {"year": "yyyy", "month": "yyyy-MM"}[period]
     cuts = sorted(r["p"] for r in log.select(F.date_format("delivered_at", unit).alias("p"))

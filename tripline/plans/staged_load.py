@@ -2,9 +2,9 @@
 
 The staged folders are read by position and coerced to the canonical
 types, incomplete rows are dropped and unknown zone ids quarantined. Each
-source month's rows replace that month's folders of the trip table and
-quarantine as a whole (one swap per month), and a per-file count of loaded
-rows is written next to them.
+source month's rows replace that month's folders of the trip table, the
+quarantine and the aggregates, one month after another, and a per-file count
+of loaded rows is written next to them. Trips name the staged file they came from.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline import config
+from tripline import config, storage
 from tripline.functions.timefn import chunk_start
 from tripline.operators.filters import drop_incomplete
 from tripline.operators.quality import tag_unknown_zones
-from tripline.plans import refresh, swap
+from tripline.plans import publish
 from tripline.plans.ingest import load_location
-from tripline.plans.warehouse import QUARANTINE_STORED, Warehouse, month_filter, read_trips_stored
+from tripline.plans.warehouse import QUARANTINE_STORED, TRIP_STORED, Warehouse, read_or_empty
 from tripline.schemas import CANONICAL_NAMES
 from tripline.session import broadcast_if_small
 from tripline.sources.delivery import discover_trip_files
@@ -36,36 +36,20 @@ def load_staged(spark: SparkSession, wh: Warehouse, stage_root: str, lookup: Dat
     tagged = tag_unknown_zones(clean, location).withColumn(
         "trip_key", F.sha2(F.concat_ws("|", "source_month", "staged_file",
                                        F.monotonically_increasing_id().cast("string")), 256))
-    staging = f"{wh.staging}/staged-load"
-    (tagged.select(*CANONICAL_NAMES, "inserted_at", "trip_key", "reason", "staged_file", "source_month",
-                   chunk_start("pickup_datetime", chunk_days).alias("chunk_start"))
-     .write.mode("overwrite").parquet(staging))
-    staged = spark.read.parquet(staging)
-    months = sorted(r["source_month"] for r in staged.select("source_month").distinct().collect())
-    names = [f"source_month={m}" for m in months]
-
-    before = read_trips_stored(spark, wh).where(month_filter(months))
-    touched = refresh.distinct_days(before) | refresh.distinct_days(staged.where("reason IS NULL"))
-
-    good = staged.where("reason IS NULL").select(
-        *CANONICAL_NAMES, "inserted_at", "trip_key", F.lit(None).cast("string").alias("source_file"),
-        "source_month", "chunk_start")
-    swap.recover(spark, wh.trips, wh.path("_swap"), "trips")
-    new_root, old_root = swap.staging_folder(wh.path("_swap"), "trips")
-    (good.hint("rebalance", "source_month", "chunk_start").write.mode("overwrite")
-     .partitionBy("source_month", "chunk_start").parquet(new_root))
-    swap.swap_in(spark, wh.trips, new_root, old_root, names)
-
-    bad = staged.where("reason IS NOT NULL").withColumn("source_file", F.lit(None).cast("string")) \
-        .select(*[f.name for f in QUARANTINE_STORED.fields])
-    swap.recover(spark, wh.quarantine, wh.path("_swap"), "quarantine")
-    new_root, old_root = swap.staging_folder(wh.path("_swap"), "quarantine")
-    bad.hint("rebalance", "source_month").write.mode("overwrite").partitionBy("source_month").parquet(new_root)
-    swap.swap_in(spark, wh.quarantine, new_root, old_root, names)
-
-    report = (staged.groupBy("staged_file", "source_month")
-              .agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_loaded"),
-                   F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_quarantined")))
-    report.coalesce(1).write.mode("overwrite").parquet(wh.path("staged_report"))
-    refresh.refresh_days(spark, wh, touched, chunk_days)
-    return spark.read.parquet(wh.path("staged_report"))
+    rows = tagged.select(*CANONICAL_NAMES, "inserted_at", "trip_key", "reason", F.col("staged_file").alias("source_file"),
+                         "source_month", chunk_start("pickup_datetime", chunk_days).alias("chunk_start"))
+    publish.finish(spark, wh)
+    area = publish.new_area(wh)
+    publish.prepare(spark, area, rows)
+    trips, quarantined = (read_or_empty(spark, f"{area}/{name}", schema).groupBy("source_file", "source_month")
+                          .agg(F.count(F.lit(1)).alias(count)) for name, schema, count in (
+                              ("trips", TRIP_STORED, "rows_loaded"), ("quarantine", QUARANTINE_STORED, "rows_quarantined")))
+    report = trips.join(quarantined, ["source_file", "source_month"], "full_outer").na.fill(0)
+    (report.withColumnRenamed("source_file", "staged_file").coalesce(1)
+     .write.mode("overwrite").parquet(wh.path("staged_report")))
+    loaded = spark.read.parquet(wh.path("staged_report"))
+    publish.record(spark, area, sorted(r[0] for r in loaded.select("source_month").distinct().collect()))
+    for _ in publish.move_in(spark, wh, area):
+        pass
+    storage.delete(spark, area)
+    return loaded

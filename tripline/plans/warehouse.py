@@ -4,9 +4,9 @@
     rejected_files/   delivered paths that are not trip files, with the reason
     trips/            source_month=YYYY-MM/chunk_start=.../  the trip table
     quarantine/       source_month=YYYY-MM/  cleaned rows with unknown zone ids
-    ledger/           one row per loaded path and delivery, written after the data
-    summary/          m=YYYY-MM/  pickup_location_daily_summary (month of the day)
-    sketches/         m=YYYY-MM/  trip_distance_daily
+    ledger/           source_month=YYYY-MM/batch_id=.../  one row per loaded path and delivery
+    summary/          source_month=YYYY-MM/  the month's share of the daily pickup summary
+    sketches/         source_month=YYYY-MM/  the month's distance sketch of each day
     compacted/        ledger of compacted trip leaves
 
 The trip table is partitioned first by source month, so reloading a source
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripline import storage
-from tripline.schemas import SUMMARY_COLUMNS, TRIP_TABLE_COLUMNS
+from tripline.operators.quantiles import merge_daily_sketches
+from tripline.operators.rollups import merge_summary_parts
+from tripline.schemas import TRIP_TABLE_COLUMNS
 
 TRIP_STORED = T.StructType([
     T.StructField("trip_distance", T.DoubleType()),
@@ -63,24 +65,27 @@ LEDGER = T.StructType([
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
 
-SUMMARY_STORED = T.StructType([
+# A source month's share of the daily summary: sums and counts instead of averages, so shares add up.
+SUMMARY_PARTS = T.StructType([
     T.StructField("PULocationID", T.IntegerType()),
     T.StructField("day", T.TimestampNTZType()),
-    T.StructField("avg_passenger_count", T.DoubleType()),
+    T.StructField("passengers", T.LongType()),
+    T.StructField("passenger_counts", T.LongType()),
     T.StructField("min_passenger_count", T.IntegerType()),
     T.StructField("max_passenger_count", T.IntegerType()),
-    T.StructField("avg_fare_amount", T.DoubleType()),
+    T.StructField("fares", T.DoubleType()),
+    T.StructField("fare_amounts", T.LongType()),
     T.StructField("min_fare_amount", T.DoubleType()),
     T.StructField("max_fare_amount", T.DoubleType()),
     T.StructField("num_trips", T.LongType()),
-    T.StructField("m", T.StringType()),
+    T.StructField("source_month", T.StringType()),
 ])
 
-SKETCH_STORED = T.StructType([
+SKETCH_PARTS = T.StructType([
     T.StructField("day", T.TimestampNTZType()),
     T.StructField("n", T.LongType()),
     T.StructField("sketch", T.BinaryType()),
-    T.StructField("m", T.StringType()),
+    T.StructField("source_month", T.StringType()),
 ])
 
 COMPACTED = T.StructType([
@@ -129,19 +134,11 @@ class Warehouse:
     def compacted(self) -> str:
         return self.path("compacted")
 
-    @property
-    def journal(self) -> str:
-        return self.path("_journal")
-
-    @property
-    def staging(self) -> str:
-        return self.path("_staging")
-
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table with a fixed schema; an absent table reads as empty."""
     if storage.is_table(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     return spark.createDataFrame([], schema)
 
 
@@ -160,11 +157,18 @@ def read_ledger(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def read_summary(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_or_empty(spark, wh.summary, SUMMARY_STORED).select(*SUMMARY_COLUMNS)
+    """The daily pickup summary: the shares of all source months, added up."""
+    return merge_summary_parts(read_or_empty(spark, wh.summary, SUMMARY_PARTS))
+
+
+def read_sketch_parts(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Distance sketches per source month and day, for callers that merge days anyway."""
+    return read_or_empty(spark, wh.sketches, SKETCH_PARTS)
 
 
 def read_sketches(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_or_empty(spark, wh.sketches, SKETCH_STORED).select("day", "n", "sketch")
+    """One distance sketch per day."""
+    return merge_daily_sketches(read_sketch_parts(spark, wh))
 
 
 def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:

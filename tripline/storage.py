@@ -54,6 +54,12 @@ def rename(spark: SparkSession, source: str, target: str, new: bool = False) ->
         raise OSError(f"could not move {source} to {target}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, hpath = _fs(spark, path)

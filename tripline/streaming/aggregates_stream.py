@@ -1,11 +1,10 @@
 """Daily aggregates maintained from the stream of trip-table files.
 
 The trip table's Parquet files are read as a file stream. Each micro-batch
-names the source months whose files it brings; the days those months fill
-now, and the days they filled before (kept in a small ``day_sources``
-table), are recomputed from the trip table with the batch refresh. A late
-row for an old day is therefore never dropped, and a reloaded month also
-clears the days it no longer fills.
+names the source months whose files it brings, and those months' shares of
+the daily aggregates are computed anew from their trips. Shares of all months
+are added up when the aggregates are read, so a late row for an old day counts,
+and a reloaded month leaves the days it no longer fills.
 
 ``start_watermarked_summary`` is the event-time variant: one-day tumbling
 windows under a lateness watermark, each emitted once when it closes; rows
@@ -18,39 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripline import config, storage
+from tripline import storage
 from tripline.functions.timefn import day_start
-from tripline.plans import refresh, swap
+from tripline.plans import publish
 from tripline.plans.warehouse import TRIP_STORED, Warehouse, month_filter, read_trips_stored
 
-DAY_SOURCES = "source_month string, d date"
-
-
-def _day_sources(spark: SparkSession, target: Warehouse) -> DataFrame:
-    path = target.path("day_sources")
-    if storage.is_table(spark, path):
-        return spark.read.schema(DAY_SOURCES).parquet(path)
-    return spark.createDataFrame([], DAY_SOURCES)
-
-
-def apply_batch(spark: SparkSession, batch: DataFrame, trips: Warehouse, target: Warehouse,
-                width_days: int = config.CHUNK_DAYS) -> int:
-    """Refresh the target aggregates for the days a batch of trip files touches."""
+def apply_batch(spark: SparkSession, batch: DataFrame, trips: Warehouse, target: Warehouse) -> list[str]:
+    """Replace the target's aggregate shares of the source months that a batch of trip files belongs to."""
+    publish.finish(spark, target)
     months = sorted(r["source_month"] for r in batch.select("source_month").distinct().collect())
-    if not months:
-        return 0
-    now = (read_trips_stored(spark, trips).where(month_filter(months))
-           .select("source_month", F.col("pickup_datetime").cast("date").alias("d")).distinct())
-    before = _day_sources(spark, target).where(month_filter(months))
-    days = {r["d"] for r in now.unionByName(before).select("d").distinct().collect() if r["d"] is not None}
-    days |= refresh.distinct_days(batch)
-    refresh.refresh_days(spark, trips, days, width_days, target=target)
-    table = target.path("day_sources")
-    swap.recover(spark, table, target.path("_swap"), "day_sources")
-    new_root, old_root = swap.staging_folder(target.path("_swap"), "day_sources")
-    now.write.mode("overwrite").partitionBy("source_month").parquet(new_root)
-    swap.swap_in(spark, table, new_root, old_root, [f"source_month={m}" for m in months])
-    return len(days)
+    if months:
+        area = publish.new_area(target)
+        publish.write_aggregates(read_trips_stored(spark, trips).where(month_filter(months)), area)
+        publish.record(spark, area, months, tables=("summary", "sketches"))
+        for _ in publish.move_in(spark, target, area):
+            pass
+        storage.delete(spark, area)
+    return months
 
 
 def start_aggregate_stream(spark: SparkSession, trips: Warehouse, target: Warehouse, checkpoint: str,
