@@ -123,9 +123,38 @@ def outline_edges(outline: Column) -> Column:
         F.transform(part, lambda ring: ring_edges(pi + 1, ring)))))
 
 
+# An edge may lie so far (in degrees) outside a cell and still count as touching it.
+CELL_MARGIN = 1e-6
+
+
+def edges_in_cell(edges: str, cx: str, cy: str, cell_degrees: float) -> Column:
+    """The edges that decide whether a point of one grid cell lies in the outline.
+
+    The containment test counts the edges that a ray to +x crosses. Edges left of the cell, above
+    or below it are never crossed. Those to its right are crossed if their ends lie on different
+    sides of the ray, wherever they run, so an end shared by two of them cancels out. What remains
+    are the edges that touch the cell and a few upright ones to its right: a single one if the
+    cell lies wholly inside the outline, none if it lies outside.
+    """
+    s, m = repr(cell_degrees), repr(CELL_MARGIN)
+    left, right = f"({cx} * {s} - {m})", f"(({cx} + 1) * {s} + {m})"
+    low, high = f"({cy} * {s} - {m})", f"(({cy} + 1) * {s} + {m})"
+    touching = (f"filter({edges}, e -> greatest(e.x1, e.x2) >= {left} AND least(e.x1, e.x2) <= {right} "
+                f"AND greatest(e.y1, e.y2) >= {low} AND least(e.y1, e.y2) <= {high})")
+    # Heights beyond the cell are all alike.
+    ends = (f"array_sort(flatten(transform(filter({edges}, e -> least(e.x1, e.x2) > {right}), e -> transform("
+            f"array(e.y1, e.y2), y -> named_struct('part', e.part, 'y', greatest({low}, least({high}, y)))))))")
+    single = (f"aggregate({ends}, CAST(array() AS ARRAY<STRUCT<part: INT, y: DOUBLE>>), (kept, v) -> "
+              "CASE WHEN try_element_at(kept, -1) = v THEN slice(kept, 1, size(kept) - 1) "
+              "ELSE array_append(kept, v) END, kept -> transform(filter(kept, (v, i) -> i % 2 = 0), (v, i) -> "
+              f"named_struct('part', v.part, 'x1', {right} + {s}, 'y1', v.y, 'x2', {right} + {s}, "
+              "'y2', kept[2 * i + 1].y)))")
+    return F.expr(f"concat({touching}, {single})")
+
+
 @dataclass
 class ZoneIndex:
-    """Grid index of zone outlines: one row per (outline, grid cell its box covers)."""
+    """Grid index of zone outlines: one row per outline and grid cell it reaches into."""
 
     cells: DataFrame
     cell_degrees: float
@@ -136,10 +165,10 @@ class ZoneIndex:
 
 def build_zone_index(zones: DataFrame, cell_degrees: float = config.GRID_CELL_DEGREES,
                      id_columns=("OBJECTID", "LocationID")) -> ZoneIndex:
-    """Explode each outline's bounding box into grid cells and attach its edge array.
+    """One row per outline and grid cell it reaches into, with the edges that matter there.
 
-    ``zones`` needs ``outline`` in degrees plus min/max lon/lat. The row count
-    of the index is checked before it is broadcast.
+    ``zones`` needs ``outline`` in degrees plus min/max lon/lat. The size of
+    the index is checked before it is broadcast.
     """
     s = float(cell_degrees)
     cells = zones.select(
@@ -149,6 +178,7 @@ def build_zone_index(zones: DataFrame, cell_degrees: float = config.GRID_CELL_DE
         F.explode(F.sequence(F.floor(F.col("min_lon") / s), F.floor(F.col("max_lon") / s))).alias("cx"),
         F.sequence(F.floor(F.col("min_lat") / s), F.floor(F.col("max_lat") / s)).alias("cys"),
     ).select("*", F.explode("cys").alias("cy")).drop("cys")
+    cells = cells.withColumn("edges", edges_in_cell("edges", "cx", "cy", s)).where(F.size("edges") > 0)
     return ZoneIndex(broadcast_if_small(cells), s)
 
 
