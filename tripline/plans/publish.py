@@ -67,10 +67,12 @@ def record(spark: SparkSession, area: str, months, batch_id: str | None = None,
     A month without rows for a table gets an empty folder, which replaces its earlier rows.
     """
     names = []
+    written = {f"{table}/{child}" for table in tables for child in storage.list_dirs(spark, f"{area}/{table}")}
     for month in months:
         own = [f"{table}/source_month={month}" for table in tables]
         for name in own:
-            storage.make_folder(spark, f"{area}/{name}")
+            if name not in written:
+                storage.make_folder(spark, f"{area}/{name}")
         names += own + ([f"ledger/source_month={month}/batch_id={batch_id}"] if batch_id else [])
     storage.write_text(spark, f"{area}/unfinished_names", "\n".join(names))
     storage.rename(spark, f"{area}/unfinished_names", f"{area}/names")
@@ -85,10 +87,14 @@ def move_in(spark: SparkSession, wh: Warehouse, area: str) -> Iterator[str]:
     # One name per table and source month. A text file this small is one partition, in order.
     names = [r[0] for r in spark.read.text(f"{area}/names").collect()]
     months = [name.split("source_month=")[1].split("/")[0] for name in names]
+    folders = sorted({name.rsplit("/", 1)[0] for name in names})
+    # Only this run moves folders, so one listing per table tells what is there.
+    staged, present = ({f"{folder}/{child}" for folder in folders for child in storage.list_dirs(spark, f"{root}/{folder}")}
+                       for root in (area, wh.root))
     for i, name in enumerate(names):
         new, live = f"{area}/{name}", wh.path(name)
-        if storage.exists(spark, new):
-            if storage.exists(spark, live):
+        if name in staged:
+            if name in present:
                 storage.rename(spark, live, f"{wh.path('_replaced')}/{area.rsplit('/', 1)[1]}/{name}")
             storage.rename(spark, new, live)
         if months[i] != (months + [None])[i + 1]:
