@@ -252,6 +252,11 @@ def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.trips_under_way(_trips(spark, data_dir))
 
 
+def pickup_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's daily demand against its 28-day average and last year's."""
+    return rollups.demand_trend(pickup_daily_summary(spark, data_dir), missing_months(spark, data_dir))
+
+
 def trips_by_dropoff_zone(spark: SparkSession, data_dir: str, zone_ids=None) -> DataFrame:
     """All trips that ended in the given zones (default: the airports), from the files that hold them."""
     from tripline.plans.zone_files import trips_to_zones
@@ -307,6 +312,12 @@ def distance_percentile_by_horizon(spark: SparkSession, data_dir: str, horizons=
     return out
 
 
+def trip_duration_percentiles_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long trips take per day, week and month, read from the daily sketches."""
+    parts = [quantiles.durations_by_horizon(_sketch_parts(spark, data_dir), h) for h in ("day", "week", "month")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def _exact_p(spark: SparkSession, data_dir: str, p: float):
     """Exact percentile of the trip table's distances, searched within the sketches' range."""
     wh = loaded_warehouse(spark, data_dir)

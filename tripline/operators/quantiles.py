@@ -24,11 +24,25 @@ from tripline import config
 from tripline.functions.timefn import day_start, month_start, week_start
 
 
-def daily_sketches(trips: DataFrame, k: int = config.SKETCH_K, *sources: str) -> DataFrame:
-    """One row per pickup day (and source): count of non-NULL distances and their KLL sketch."""
+def _distance_measures(k: int) -> list[F.Column]:
+    return [F.count("trip_distance").alias("n"), F.kll_sketch_agg_double("trip_distance", int(k)).alias("sketch")]
+
+
+def daily_sketches(trips: DataFrame, k: int = config.SKETCH_K) -> DataFrame:
+    """One row per pickup day: count of non-NULL distances and their KLL sketch."""
+    return trips.groupBy(day_start("pickup_datetime").alias("day")).agg(*_distance_measures(k))
+
+
+def daily_trip_sketches(trips: DataFrame, *sources: str, k: int = config.SKETCH_K) -> DataFrame:
+    """Sketches of distances and durations per source and pickup day, from one scan.
+
+    Durations are in seconds, negative for reversed trips.
+    """
+    seconds = F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"), F.col("dropoff_datetime")) / 1e6
     return (trips.groupBy(*sources, day_start("pickup_datetime").alias("day"))
-            .agg(F.count("trip_distance").alias("n"),
-                 F.expr(f"kll_sketch_agg_double(trip_distance, {int(k)})").alias("sketch")))
+            .agg(*_distance_measures(k), F.count(F.lit(1)).alias("n_trips"), F.count_if(seconds < 0).alias("n_reversed"),
+                 F.count_if(seconds >= 86400).alias("n_multi_day"),
+                 F.kll_sketch_agg_double(seconds, int(k)).alias("duration_sketch")))
 
 
 def merge_daily_sketches(parts: DataFrame) -> DataFrame:
@@ -59,13 +73,27 @@ def threshold_from_sketches(sketches: DataFrame, p: float = config.DEFAULT_PERCE
     return merged.select("n", sketch_quantile("sketch", "n", p).alias("p90"))
 
 
+def _period_start(horizon: str) -> F.Column:
+    starts = {"day": F.col, "week": week_start, "month": month_start}
+    if horizon not in starts:
+        raise ValueError(f"horizon must be one of {sorted(starts)}, not {horizon!r}")
+    return starts[horizon]("day")
+
+
+def durations_by_horizon(sketches: DataFrame, horizon: str) -> DataFrame:
+    """Median and 0.9-quantile of trip durations per day, week or month, and how many are implausible."""
+    merged = (sketches.groupBy(_period_start(horizon).alias("period_start"))
+              .agg(*(F.sum(c).alias(c) for c in ("n_trips", "n_reversed", "n_multi_day")),
+                   F.expr("kll_merge_agg_double(duration_sketch)").alias("sketch")))
+    return merged.select(F.lit(horizon).alias("horizon"), "period_start", "n_trips", "n_reversed", "n_multi_day",
+                         sketch_quantile("sketch", "n_trips", 0.5).alias("p50"),
+                         sketch_quantile("sketch", "n_trips", 0.9).alias("p90"))
+
+
 def percentile_by_horizon(sketches: DataFrame, horizon: str,
                           p: float = config.DEFAULT_PERCENTILE) -> DataFrame:
     """Approximate p-quantile per day, week (from Monday) or month, from daily sketches."""
-    starts = {"day": lambda c: F.col(c), "week": week_start, "month": month_start}
-    if horizon not in starts:
-        raise ValueError(f"horizon must be one of {sorted(starts)}, not {horizon!r}")
-    merged = (sketches.groupBy(starts[horizon]("day").alias("period_start"))
+    merged = (sketches.groupBy(_period_start(horizon).alias("period_start"))
               .agg(F.sum("n").cast("bigint").alias("n"),
                    F.expr("kll_merge_agg_double(sketch)").alias("sketch")))
     return merged.select(F.lit(horizon).alias("horizon"), "period_start", "n",

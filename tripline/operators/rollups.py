@@ -77,6 +77,28 @@ def name_summary(summary: DataFrame, location: DataFrame) -> DataFrame:
     return joined.select("PULocationID", "day", "Borough", "Zone", *SUMMARY_COLUMNS[2:])
 
 
+def demand_trend(summary: DataFrame, missing_months: DataFrame) -> DataFrame:
+    """Daily trips per pickup zone without gaps, with the 28-day average now and 364 days before.
+
+    A zone's series runs from its first day to the last day of any zone. Days of months that were
+    never delivered are marked and left out of the averages; other days without trips count as
+    zero. One task holds a zone's days, however many trips they had.
+    """
+    last = F.lit(summary.agg(F.max("day").cast("string")).first()[0]).cast("timestamp_ntz")
+    days = (summary.groupBy("PULocationID").agg(F.min("day").alias("first"))
+            .select("PULocationID", F.explode(F.sequence("first", last, F.expr("INTERVAL 1 DAY"))).alias("day")))
+    missing = missing_months.select(F.col("source_month").alias("month"), F.lit(False).alias("delivered"))
+    series = (days.join(summary.select("PULocationID", "day", "num_trips"), ["PULocationID", "day"], "left")
+              .withColumn("month", F.date_format("day", "yyyy-MM"))
+              .join(broadcast_if_small(missing), "month", "left")
+              .select("PULocationID", "day", F.coalesce("num_trips", F.lit(0)).alias("num_trips"),
+                      F.coalesce("delivered", F.lit(True)).alias("month_delivered")))
+    zone = Window.partitionBy("PULocationID").orderBy("day")
+    recent = F.avg(F.when(F.col("month_delivered"), F.col("num_trips"))).over(zone.rowsBetween(-27, 0))
+    return (series.withColumn("avg_28d", recent)
+            .withColumn("avg_28d_year_ago", F.lag("avg_28d", 364).over(zone)))
+
+
 def dropoff_daily_summary(trips: DataFrame) -> DataFrame:
     """One row per dropoff zone and calendar day of arrival, whatever day the trip began."""
     return trips.groupBy("DOLocationID", day_start("dropoff_datetime").alias("day")).agg(*summary_measures())

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import config, storage
-from tripline.operators.quantiles import daily_sketches
+from tripline.operators.quantiles import daily_trip_sketches
 from tripline.operators.rollups import daily_summary_parts
 from tripline.plans.warehouse import TRIP_STORED, Warehouse, read_or_empty
 from tripline.session import run_together
@@ -42,7 +42,7 @@ def write_aggregates(trips: DataFrame, folder: str, sketch_k: int = config.SKETC
         parts.hint("rebalance", "source_month").write.partitionBy("source_month").parquet(f"{folder}/{table}")
 
     run_together(lambda: write(daily_summary_parts(trips, "source_month"), "summary"),
-                 lambda: write(daily_sketches(trips, sketch_k, "source_month"), "sketches"))
+                 lambda: write(daily_trip_sketches(trips, "source_month", k=sketch_k), "sketches"))
 
 
 def prepare(spark: SparkSession, area: str, rows: DataFrame, ledger: DataFrame | None = None) -> None:

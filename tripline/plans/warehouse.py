@@ -6,7 +6,7 @@
     quarantine/       source_month=YYYY-MM/  cleaned rows with unknown zone ids
     ledger/           source_month=YYYY-MM/batch_id=.../  one row per loaded path and delivery
     summary/          source_month=YYYY-MM/  the month's share of the daily pickup summary
-    sketches/         source_month=YYYY-MM/  the month's distance sketch of each day
+    sketches/         source_month=YYYY-MM/  the month's distance and duration sketches of each day
     compacted/        ledger of compacted trip leaves
 
 The trip table is partitioned first by source month, so reloading a source
@@ -85,6 +85,10 @@ SKETCH_PARTS = T.StructType([
     T.StructField("day", T.TimestampNTZType()),
     T.StructField("n", T.LongType()),
     T.StructField("sketch", T.BinaryType()),
+    T.StructField("n_trips", T.LongType()),
+    T.StructField("n_reversed", T.LongType()),
+    T.StructField("n_multi_day", T.LongType()),
+    T.StructField("duration_sketch", T.BinaryType()),
     T.StructField("source_month", T.StringType()),
 ])
 
