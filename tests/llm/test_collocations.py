@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from tripline.llm.collocations import collocations
+from tripline.llm.collocations import collocations, likely_phrases
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
 
@@ -59,3 +59,12 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     result = collocations(docs)
     assert result.columns == COLUMNS and result.count() == 0
+
+
+def test_rare_phrases_of_frequent_pairs_are_not_listed(spark):
+    """Only phrases that can be frequent reach the count, so its shuffle does not grow with rare ones."""
+    rows = [("en", ["a", "b"] * 5), ("en", ["b", "c"] * 5), ("en", ["a", "b", "c", "d"])]
+    listed = Counter(r["phrase"] for r in likely_phrases(spark.createDataFrame(rows, "lang string, words array<string>"),
+                                                         min_count=4).collect())
+    assert listed["a b"] == 6 and listed["b c"] == 6 and listed["a b a"] == 4
+    assert listed["d"] == 1 and not {"a b c", "c d", "a b c d"} & set(listed)

@@ -1,17 +1,14 @@
 """Phrase collocations: word sequences that occur more often than their parts suggest.
 
-Phrases of two to five words are counted per language without exploding the text once per
-length. Every word opens one window of itself and the words that follow it in its piece of
-text, taken from the word array shifted by one to four places (lead columns) and padded
-where the piece ends. Only these longest windows are counted; Spark's ROLLUP over their
-words then adds them up to the counts of all shorter phrases.
-
-Most windows end early: a phrase can only be frequent if every pair of neighbours in it is.
-A first pass counts the hashes of all pairs and leaves a bitmap of fixed size with the
-frequent ones and their words. A window is padded from the first pair that the bitmap lacks,
-and words outside all frequent pairs count for their language only, so rare word sequences
-cost no shuffle. Hashes that share a bit only leave a window longer than needed: the counts
-that decide are those of the words themselves.
+Phrases of two to five words are counted per language. A phrase can only be frequent if all
+pairs and triples of neighbours in it are, so two passes come first: one counts the hashes of
+all pairs, the next those of the triples made of frequent pairs. Each leaves a bitmap of fixed
+size. The last pass then lists, for every word, the phrases that start there and pass both
+bitmaps. Nearly all of them are frequent, so each task adds up most of its own before the
+shuffle, and rare word sequences never leave it as text.
+
+Hashes that share a bit only let a rare phrase through: the counts that decide are those of the
+words themselves.
 """
 
 from __future__ import annotations
@@ -27,8 +24,8 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 BREAKS = ".,;:!?\n\x0b\x0c\r"
-BREAK, PAD = ".", ""
-PAIR_BITS = 1 << 20  # the bitmap is part of the query plan, which should stay small
+BREAK = "."
+BITS = 1 << 24  # of each bitmap: 2 MB, sparse for up to some million frequent pairs
 PARTS = 64
 LEADS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
@@ -47,52 +44,43 @@ def _lead_windows(words: DataFrame, leads: list[str]) -> DataFrame:
     return shifted.select("lang", F.inline(F.arrays_zip(*leads))).where(F.col(leads[0]) != BREAK)
 
 
-def _word_hash(word: str) -> str:
-    return f"CAST(hash(lang, {word}) AS BIGINT) & 4294967295"
+def _bitmap(windows: DataFrame, leads: list[str], min_count: int) -> Column:
+    """A bit for each hash that at least ``min_count`` of the windows have, as an array of longs."""
+    frequent = windows.groupBy(F.hash("lang", *leads).alias("hash")).count().where(F.col("count") >= min_count)
+    cells = frequent.selectExpr(f"shiftright(hash & {BITS - 1}, 6) AS cell", "shiftleft(1L, hash & 63) AS bits")
+    empty = windows.sparkSession.range(BITS // 64).selectExpr("CAST(id AS INT) AS cell", "0L AS bits")
+    whole = cells.unionByName(empty).groupBy("cell").agg(F.bit_or("bits").alias("bits"))
+    # One row of fixed size, whatever the corpus.
+    bitmap = whole.agg(F.array_sort(F.collect_list(F.struct("cell", "bits")))["bits"].alias("bitmap"))
+    return stored(bitmap, f"frequent-{len(leads)}-word-phrases").scalar()
 
 
-def _pair_hash(first: str, second: str) -> str:
-    """The hashes of two words side by side, so that a pair's hash gives those of its words."""
-    return f"shiftleft({_word_hash(first)}, 32) | ({_word_hash(second)})"
+def _may_be_frequent(bitmap: Column, leads: list[str]) -> Column:
+    """Whether the bitmap has the phrase in ``leads``; false if the piece ends before it does."""
+    place = F.hash("lang", *leads).bitwiseAND(BITS - 1)
+    is_set = F.getbit(F.get(bitmap, F.shiftright(place, 6)), place.bitwiseAND(63)) == 1
+    return F.coalesce((F.col(leads[-1]) != BREAK) & is_set, F.lit(False))
 
 
-def frequent_pairs(words: DataFrame, min_count: int, bits: int = PAIR_BITS) -> Column:
-    """A bitmap (array of longs) for all pairs with ``min_count`` occurrences: a bit for each pair
-    in its first half and one for each word of such a pair in its second."""
-    pairs = _lead_windows(words, LEADS[:2]).where(F.col("w2") != BREAK)
-    frequent = pairs.groupBy(F.expr(_pair_hash("w1", "w2")).alias("pair")).count().where(F.col("count") >= min_count)
-    cells = (frequent.select(F.explode(F.expr(
-        f"array(hash(pair) & {bits - 1}, {bits} + CAST(shiftrightunsigned(pair, 32) & {bits - 1} AS INT), "
-        f"{bits} + CAST(pair & {bits - 1} AS INT))")).alias("place"))
-        .groupBy(F.shiftright("place", 6).alias("cell"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, place & 63)")).alias("bits")))
-    bitmap = [0] * (bits // 32)
-    for row in cells.collect():  # at most bits / 32 rows, whatever the corpus
-        bitmap[row["cell"]] = row["bits"]
-    return F.split(F.lit(",".join(map(str, bitmap))), ",").cast("array<bigint>")
+def likely_phrases(words: DataFrame, min_count: int) -> DataFrame:
+    """(lang, phrase): every word, and every longer phrase whose pairs and triples are all frequent."""
+    pairs = _bitmap(_lead_windows(words, LEADS[:2]).where(F.col("w2") != BREAK), LEADS[:2], min_count)
+    triples = _bitmap(_lead_windows(words, LEADS[:3]).where(_may_be_frequent(pairs, LEADS[:2]))
+                      .where(_may_be_frequent(pairs, LEADS[1:3])), LEADS[:3], min_count)
+    phrases = [F.concat_ws(" ", *LEADS[:size]) for size in range(1, LONGEST + 1)]
+    starting = F.when(~_may_be_frequent(pairs, LEADS[:2]), F.array(*phrases[:1]))
+    for size in range(3, LONGEST + 1):
+        goes_on = _may_be_frequent(pairs, LEADS[size - 2:size]) & _may_be_frequent(triples, LEADS[size - 3:size])
+        starting = starting.when(~goes_on, F.array(*phrases[:size - 1]))
+    return _lead_windows(words, LEADS).select("lang", F.explode(starting.otherwise(F.array(*phrases))).alias("phrase"))
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
-    """(lang, length, phrase, n): phrases with ``min_count`` occurrences and the words in them, and
-    per language its number of words in a row of length 0."""
+    """(lang, length, phrase, n): all words, and the longer phrases with ``min_count`` occurrences."""
     words = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), piece_words(F.col(text)).alias("words"))
-    bitmap = frequent_pairs(words, min_count)
-
-    def is_set(place: str) -> Column:
-        return F.getbit(F.get(bitmap, F.expr(f"shiftright({place}, 6)")), F.expr(f"{place} & 63")) == 1
-
-    windows = _lead_windows(words, LEADS)
-    goes_on = is_set(f"({PAIR_BITS} + CAST({_word_hash('w1')} & {PAIR_BITS - 1} AS INT))")
-    columns = [F.when(goes_on, F.col("w1")).otherwise(PAD).alias("w1")]
-    for before, word in zip(LEADS, LEADS[1:]):
-        goes_on = goes_on & (F.col(word) != BREAK) & is_set(f"(hash({_pair_hash(before, word)}) & {PAIR_BITS - 1})")
-        columns.append(F.when(goes_on, F.col(word)).otherwise(PAD).alias(word))
-    longest = windows.select("lang", *columns).groupBy("lang", *LEADS).count()
-    sums = longest.rollup("lang", *LEADS).agg(F.sum("count").alias("n")).where("lang IS NOT NULL")
-    length = sum(F.col(w).isNotNull().cast("int") for w in LEADS)
-    last = F.coalesce(*reversed([F.col(w) for w in LEADS]))
-    return (sums.where(last.isNull() | ((last != PAD) & (F.col("n") >= min_count)))
-            .select("lang", length.alias("length"), F.concat_ws(" ", *LEADS).alias("phrase"), "n"))
+    counts = likely_phrases(words, min_count).groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("n"))
+    return (counts.select("lang", F.size(F.split("phrase", " ")).alias("length"), "phrase", "n")
+            .where((F.col("length") == 1) | (F.col("n") >= min_count)))
 
 
 def _part(words: str, first: Column | int, size: Column) -> Column:
@@ -111,9 +99,9 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     counts = stored(phrase_counts(docs, text, lang, min_count), "phrase-counts")
     # A language's total meets its phrases in parts, so that no task gets all of them.
     part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS)).cast("int")
-    totals = counts.where("length = 0").select("lang", F.col("n").alias("words_n"),
-                                               F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
-    parts = counts.where("length > 0").select("lang", "phrase", "n")
+    totals = (counts.where("length = 1").groupBy("lang").agg(F.sum("n").alias("words_n"))
+              .select("lang", "words_n", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")))
+    parts = counts.where(F.col("n") >= min_count).select("lang", "phrase", "n")  # part of a phrase: as frequent
     candidates = counts.where("length > 1").select(
         "lang", "phrase", "length", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
 
