@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from tripline import jobs
-from tripline.plans import chunks
+from tripline.operators.zones import build_zone_index, prepare_zones
+from tripline.plans import chunks, ingest
 from tripline.plans.warehouse import Warehouse
+from tripline.sources.delivery import discover_trip_files
+from tripline.sources.tables import TRIP_FILES, read_table
 
 from test_ingest import _load, write_raw
 
@@ -46,3 +49,26 @@ def test_time_range_prunes_partitions(spark, scratch):
     text = df._jdf.queryExecution().executedPlan().collectLeaves().head().toString()
     partition_filters = text[text.index("PartitionFilters: ["):].split("]", 1)[0]
     assert "chunk_start" in partition_filters
+
+
+def test_a_load_shuffles_trips_once_and_before_their_keys_are_made(spark, scratch):
+    folder = write_raw(spark, f"{scratch}/raw")
+    raw = ingest.RawInputs.from_folder(spark, folder)
+    found = [r.asDict() for r in discover_trip_files(read_table(spark, folder, TRIP_FILES)).where("status = 'accepted'").collect()]
+    paths = {}
+    for r in found:
+        paths.setdefault(r["layout"], []).append(r["path"])
+    known = spark.createDataFrame([(r["path"], r["first_delivered_at"]) for r in found],
+                                  "path string, inserted_at timestamp_ntz")
+    index = build_zone_index(prepare_zones(raw.shapes, raw.lookup))
+
+    def rows(slice_rows):
+        return ingest.cleaned_rows(raw, paths, index, raw.lookup, known, slice_rows=slice_rows)
+
+    plan = _plan(rows(1_000_000))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(source_month" in line]
+    assert len(shuffles) == 1 and plan.index("sha2(") < plan.index(shuffles[0])
+    assert "hashpartitioning(" not in plan[:plan.index(shuffles[0])]
+    # Months dealt to several tasks keep their trips and keys.
+    whole, sliced = (sorted(map(str, rows(n).collect())) for n in (1_000_000, 2))
+    assert whole == sliced and len(whole) > 5

@@ -36,7 +36,7 @@ from tripline import config, storage
 from tripline.functions.timefn import chunk_start
 from tripline.operators.export import trip_content, trip_key
 from tripline.operators.filters import drop_incomplete
-from tripline.operators.normalize import normalize_all
+from tripline.operators.normalize import normalize_all, source_month
 from tripline.operators.quality import check_location_key, location_violations, tag_unknown_zones
 from tripline.operators.zones import ZoneIndex, build_zone_index, prepare_zones
 from tripline.plans import publish, swap
@@ -104,37 +104,58 @@ def load_location(spark: SparkSession, lookup: DataFrame, wh: Warehouse) -> Data
     return spark.read.schema(LOCATION).parquet(wh.location)
 
 
-def with_trip_keys(rows: DataFrame) -> DataFrame:
+def with_trip_keys(rows: DataFrame, dealt_by=()) -> DataFrame:
     """Add ``trip_key``: a hash of the source month, the trip's values and its number among equal trips.
 
     Neither the order of a file's rows nor rows that a corrected file adds or
     drops change the key of another trip. Equal trips are numbered among
     themselves only, so no task holds more than they are. Those of the file that came first
     have the lower numbers, so keys don't move between files when a month is loaded again.
+    ``dealt_by`` names columns that equal trips share and by which the rows are partitioned already:
+    they are numbered where they are, without another shuffle.
     """
-    number = F.row_number().over(Window.partitionBy("_content").orderBy("inserted_at", "source_file"))
-    return (rows.withColumn("_content", trip_content()).withColumn("_number", number)
-            .withColumn("trip_key", trip_key("_content", "_number"))
-            .drop("_content", "_number"))
+    same = dict.fromkeys((*dealt_by, "source_month", "pickup_datetime", *CANONICAL_NAMES))
+    number = F.row_number().over(Window.partitionBy(*same).orderBy("inserted_at", "source_file"))
+    return (rows.withColumn("_number", number).withColumn("trip_key", trip_key(trip_content(), "_number"))
+            .drop("_number"))
+
+
+def _month_slices(files: DataFrame, slice_rows: int) -> F.Column:
+    """In how many slices the source month of a row is dealt, from its number of raw rows."""
+    counts = files.groupBy(source_month("source_file").alias("month")).count().where(F.col("count") > slice_rows)
+    large = {r["month"]: -(-r["count"] // slice_rows) for r in counts.collect()}  # at most one row per month
+    if not large:
+        return F.lit(1)
+    slices = F.create_map(*(F.lit(v) for item in large.items() for v in item))
+    return F.coalesce(F.try_element_at(slices, F.col("source_month")), F.lit(1))
 
 
 def cleaned_rows(raw: RawInputs, paths: dict[str, list[str]], index: ZoneIndex, location: DataFrame,
-                 month_paths: DataFrame, chunk_days: int = config.CHUNK_DAYS) -> DataFrame:
-    """Normalized, complete rows of the given paths (by layout) with reason, inserted_at and keys."""
+                 month_paths: DataFrame, chunk_days: int = config.CHUNK_DAYS,
+                 slice_rows: int = config.TRIP_ROWS_PER_FILE) -> DataFrame:
+    """Normalized, complete rows of the given paths (by layout) with reason, inserted_at and keys.
+
+    Trips are shuffled once, by the leaf that they are stored in; that also brings equal trips
+    together. The leaves of a month with more than ``slice_rows`` rows are dealt to several tasks.
+    """
     def only(df: DataFrame, layout: Layout) -> DataFrame:
         # Without paths the filter is constant, and the optimizer drops the layout's scan and joins.
         return df.where(F.col("source_file").isin(paths.get(layout.name, [])))
 
-    rows = normalize_all(only(raw.modern, MODERN_LAYOUT), only(raw.trips_2009, LAYOUT_2009),
-                         only(raw.trips_2010, LAYOUT_2010), index, keep=("source_file",))
+    layouts = (only(raw.modern, MODERN_LAYOUT), only(raw.trips_2009, LAYOUT_2009), only(raw.trips_2010, LAYOUT_2010))
+    modern, older, old = (df.select("source_file") for df in layouts)
+    slices = _month_slices(modern.unionByName(older).unionByName(old), slice_rows)
+    rows = normalize_all(*layouts, index, keep=("source_file",))
     rows = drop_incomplete(rows)
     stamped = rows.join(broadcast_if_small(month_paths.select(
         F.col("path").alias("source_file"), "inserted_at")), "source_file")
     tagged = tag_unknown_zones(stamped, location)
-    return with_trip_keys(tagged).select(
-        *CANONICAL_NAMES, "inserted_at", "trip_key",
-        "reason", "source_file", "source_month",
-        chunk_start("pickup_datetime", chunk_days).alias("chunk_start"))
+    part = F.pmod(F.xxhash64("pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID"), slices)
+    leaf = ("source_month", "chunk_start", "_slice")
+    dealt = (tagged.withColumn("chunk_start", chunk_start("pickup_datetime", chunk_days))
+             .withColumn("_slice", part).repartition(*leaf))
+    return with_trip_keys(dealt, leaf).select(
+        *CANONICAL_NAMES, "inserted_at", "trip_key", "reason", "source_file", "source_month", "chunk_start")
 
 
 def pending_sources(spark: SparkSession, deliveries: DataFrame, wh: Warehouse, force_paths=()):

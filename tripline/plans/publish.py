@@ -46,11 +46,13 @@ def write_aggregates(trips: DataFrame, folder: str, sketch_k: int = config.SKETC
 
 
 def prepare(spark: SparkSession, area: str, rows: DataFrame, ledger: DataFrame | None = None) -> None:
-    """Write ``rows`` (all stored columns and ``reason``) and what is derived from them to ``area``."""
+    """Write ``rows`` (all stored columns and ``reason``) and what is derived from them to ``area``.
+
+    Each task writes a file per leaf it has rows of, so the caller brings a leaf's rows together.
+    """
     table = F.when(F.col("reason").isNull(), "trips").otherwise("quarantine")
     keys = ("stored_in", "source_month", "chunk_start")
-    # REBALANCE lets AQE split a hot leaf over several tasks and merge small ones.
-    (rows.withColumn("stored_in", table).hint("rebalance", *keys).write
+    (rows.withColumn("stored_in", table).write
      .option("maxRecordsPerFile", config.TRIP_ROWS_PER_FILE).partitionBy(*keys).parquet(f"{area}/rows"))
     for name in ("trips", "quarantine"):
         if storage.exists(spark, f"{area}/rows/stored_in={name}"):
