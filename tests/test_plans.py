@@ -5,7 +5,7 @@ from __future__ import annotations
 from tripline import jobs
 from tripline.operators.zones import build_zone_index, prepare_zones
 from tripline.plans import chunks, ingest
-from tripline.plans.warehouse import Warehouse
+from tripline.plans.warehouse import Warehouse, read_trips_stored
 from tripline.sources.delivery import discover_trip_files
 from tripline.sources.tables import TRIP_FILES, read_table
 
@@ -72,3 +72,14 @@ def test_a_load_shuffles_trips_once_and_before_their_keys_are_made(spark, scratc
     # Months dealt to several tasks keep their trips and keys.
     whole, sliced = (sorted(map(str, rows(n).collect())) for n in (1_000_000, 2))
     assert whole == sliced and len(whole) > 5
+
+
+def test_clustering_shuffles_keys_as_bytes_and_keeps_them(spark, scratch):
+    folder = write_raw(spark, f"{scratch}/raw")
+    wh = Warehouse(f"{scratch}/wh")
+    _load(spark, folder, wh)
+    stored = read_trips_stored(spark, wh)
+    rows = chunks.clustered(stored, 3)
+    plan = _plan(rows)
+    assert plan.index("Exchange rangepartitioning") < plan.index("unhex(")
+    assert sorted(map(str, rows.collect())) == sorted(map(str, stored.collect()))

@@ -83,16 +83,22 @@ def chunk_label(table: str, source_month, chunk_start) -> F.Column:
                        F.concat(F.lit("chunk_start="), F.date_format(chunk_start, "yyyy-MM-dd HH:mm:ss")))
 
 
-def write_clustered(df: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write leaves grouped by zone pair and ordered by both times descending, zstd-compressed.
+def clustered(df: DataFrame, partitions: int) -> DataFrame:
+    """The rows dealt by leaf and zone pair and ordered by both times descending.
 
     Range partitioning on (leaf, order keys) splits a large leaf over several
     tasks while keeping its files in order, so no single task holds a hot leaf.
+    Trip keys are hexadecimal text; as bytes they take half the room in the shuffle.
     """
     keys = [F.col("source_month"), F.col("chunk_start")] + cluster_order()
+    return (df.withColumn("trip_key", F.unhex("trip_key")).repartitionByRange(partitions, *keys)
+            .sortWithinPartitions(*keys).withColumn("trip_key", F.lower(F.hex("trip_key"))))
+
+
+def write_clustered(df: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Write leaves grouped by zone pair and ordered by both times descending, zstd-compressed."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-     .write.mode("overwrite").option("compression", "zstd")
+    (clustered(df, n).write.mode("overwrite").option("compression", "zstd")
      .partitionBy("source_month", "chunk_start").parquet(path))
 
 
