@@ -33,11 +33,15 @@ def load_staged(spark: SparkSession, wh: Warehouse, stage_root: str, lookup: Dat
     first_seen = (discover_trip_files(log).where(F.col("status") == "accepted")
                   .groupBy("source_month").agg(F.min("first_delivered_at").alias("inserted_at")))
     clean = drop_incomplete(rows).join(broadcast_if_small(first_seen), "source_month", "left")
-    tagged = tag_unknown_zones(clean, location).withColumn(
-        "trip_key", F.sha2(F.concat_ws("|", "source_month", "staged_file",
-                                       F.monotonically_increasing_id().cast("string")), 256))
+    # REBALANCE lets AQE split a hot leaf over several tasks and merge small ones. Keys are made after it,
+    # because they are longer than the rest of a trip.
+    dealt = (tag_unknown_zones(clean, location).withColumn("_id", F.monotonically_increasing_id())
+             .withColumn("chunk_start", chunk_start("pickup_datetime", chunk_days))
+             .hint("rebalance", "source_month", "chunk_start"))
+    tagged = dealt.withColumn(
+        "trip_key", F.sha2(F.concat_ws("|", "source_month", "staged_file", F.col("_id").cast("string")), 256))
     rows = tagged.select(*CANONICAL_NAMES, "inserted_at", "trip_key", "reason", F.col("staged_file").alias("source_file"),
-                         "source_month", chunk_start("pickup_datetime", chunk_days).alias("chunk_start"))
+                         "source_month", "chunk_start")
     publish.finish(spark, wh)
     area = publish.new_area(wh)
     publish.prepare(spark, area, rows)
