@@ -17,11 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.llm.common import free_name
+from tripline.llm.common import free_name, words_of
 from tripline.llm.quality_rules import let
 
-# A token with a digit. It is only looked for where a token begins, so long tokens are read once.
-VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+VARIABLE = "[0-9]"  # a token that holds one is variable
 LEADING_TOKENS = 2
 PARTS = 4
 MIN_TOKENS = 5  # shorter lines have no variable fields
@@ -30,7 +29,9 @@ OPEN_TOKENS = 12  # lines from this length on may differ in a part beyond their
 
 def template_keys(line: Column) -> Column:
     """Hashes of the templates a line belongs to; none for blank lines, which only separate others."""
-    masked = F.regexp_replace(line, VARIABLE, "<*>")
+    def masked(tokens: Column) -> Column:
+        variable = F.transform(tokens, lambda t: F.when(t.rlike(VARIABLE), "<*>").otherwise(t))
+        return F.when(line.rlike(VARIABLE), variable).otherwise(tokens)
 
     def keys(tokens: Column) -> Column:
         n = F.size(tokens)
@@ -44,7 +45,7 @@ def template_keys(line: Column) -> Column:
         return (F.when(n == 0, F.array().cast("array<bigint>")).when(n < MIN_TOKENS, F.array(F.xxhash64(line)))
                 .when(n < OPEN_TOKENS, whole).otherwise(variants))
 
-    return let(F.array_remove(F.split(masked, r"[\x20\x09-\x0D]+"), ""), keys)
+    return let(let(words_of(line), masked), keys)
 
 
 def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
