@@ -72,6 +72,16 @@ def test_compaction_keeps_rows_and_orders_leaves(spark, scratch):
     assert keys == sorted(keys)
 
 
+def test_trip_files_hold_no_keys_that_can_be_made_again(spark, scratch):
+    folder = write_raw(spark, f"{scratch}/raw")
+    wh = Warehouse(f"{scratch}/wh")
+    _load(spark, folder, wh)
+    made = {r.trip_key for r in ingest.with_trip_keys(read_trips_stored(spark, wh).drop("trip_key")).collect()}
+    files = spark.read.schema("trip_key string").parquet(wh.trips)
+    assert files.count() == len(made) and files.where("trip_key IS NOT NULL").isEmpty()
+    assert {r.trip_key for r in read_trips_stored(spark, wh).collect()} == made
+
+
 def test_exports_have_stable_unique_keys(spark, scratch):
     folder = write_raw(spark, f"{scratch}/raw")
     wh = Warehouse(f"{scratch}/wh")

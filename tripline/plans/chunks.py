@@ -19,7 +19,7 @@ from tripline import config
 from tripline.functions.timefn import ntz
 from tripline.plans import swap
 from tripline.plans.warehouse import (COMPACTED, TRIP_STORED, Warehouse, read_or_empty,
-                                      read_ledger, read_trips_stored)
+                                      read_ledger, read_trips_stored, with_stored_keys)
 from tripline.schemas import TRIP_TABLE_COLUMNS
 from tripline.session import broadcast_if_small
 
@@ -107,7 +107,7 @@ def read_in_stored_order(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.schema(TRIP_STORED).parquet(path)
     ordered = df.select("*", F.col("_metadata.file_name").alias("_f"),
                         F.col("_metadata.row_index").alias("_i"))
-    return ordered.orderBy("source_month", "chunk_start", "_f", "_i").drop("_f", "_i")
+    return with_stored_keys(ordered.orderBy("source_month", "chunk_start", "_f", "_i").drop("_f", "_i"))
 
 
 def compact(spark: SparkSession, wh: Warehouse, as_of: str | None = None, age_days: float = 1.0,

@@ -10,7 +10,7 @@ of Spark jobs:
 3. anti-join the ledger to find pending months;
 4. normalize their rows from all three layouts, drop incomplete rows, tag
    unknown zone ids, attach ``inserted_at`` (the path's first delivery) and
-   a stable ``trip_key``; write them, their months' daily aggregates and the
+   the number that a stable ``trip_key`` is made from; write them, their months' daily aggregates and the
    ledger entries to a folder of the run;
 5. publish the months one at a time in order of first delivery, each with its
    aggregates and its ledger entry (``tripline.plans.publish``).
@@ -105,7 +105,7 @@ def load_location(spark: SparkSession, lookup: DataFrame, wh: Warehouse) -> Data
 
 
 def with_trip_keys(rows: DataFrame, dealt_by=()) -> DataFrame:
-    """Add ``trip_key``: a hash of the source month, the trip's values and its number among equal trips.
+    """Add ``trip_number``, a trip's number among equal trips, and ``trip_key``: a hash of it, the source month and the values.
 
     Neither the order of a file's rows nor rows that a corrected file adds or
     drops change the key of another trip. Equal trips are numbered among
@@ -116,8 +116,7 @@ def with_trip_keys(rows: DataFrame, dealt_by=()) -> DataFrame:
     """
     same = dict.fromkeys((*dealt_by, "source_month", "pickup_datetime", *CANONICAL_NAMES))
     number = F.row_number().over(Window.partitionBy(*same).orderBy("inserted_at", "source_file"))
-    return (rows.withColumn("_number", number).withColumn("trip_key", trip_key(trip_content(), "_number"))
-            .drop("_number"))
+    return rows.withColumn("trip_number", number).withColumn("trip_key", trip_key(trip_content(), "trip_number"))
 
 
 def _month_slices(files: DataFrame, slice_rows: int) -> F.Column:
@@ -155,7 +154,7 @@ def cleaned_rows(raw: RawInputs, paths: dict[str, list[str]], index: ZoneIndex,
     dealt = (tagged.withColumn("chunk_start", chunk_start("pickup_datetime", chunk_days))
              .withColumn("_slice", part).repartition(*leaf))
     return with_trip_keys(dealt, leaf).select(
-        *CANONICAL_NAMES, "inserted_at", "trip_key", "reason", "source_file", "source_month", "chunk_start")
+        *CANONICAL_NAMES, "inserted_at", "trip_key", "trip_number", "reason", "source_file", "source_month", "chunk_start")
 
 
 def pending_sources(spark: SparkSession, deliveries: DataFrame, wh: Warehouse, force_paths=()):
@@ -249,7 +248,8 @@ def load_deliveries(spark: SparkSession, raw: RawInputs, deliveries: DataFrame,
                                      batch_id, now) for r in paths_info], LEDGER)
     with _step("prepare"):
         known_paths = spark.createDataFrame(paths_info, month_paths.schema)
-        publish.prepare(spark, area, cleaned_rows(raw, paths, index, location, known_paths, chunk_days), ledger)
+        rows = cleaned_rows(raw, paths, index, location, known_paths, chunk_days)
+        publish.prepare(spark, area, rows.drop("trip_key"), ledger)  # readers make the keys from the numbers
     checkpoint("prepare")
 
     # 5. one month after another, in order of first delivery.

@@ -46,7 +46,7 @@ def write_aggregates(trips: DataFrame, folder: str, sketch_k: int = config.SKETC
 
 
 def prepare(spark: SparkSession, area: str, rows: DataFrame, ledger: DataFrame | None = None) -> None:
-    """Write ``rows`` (all stored columns and ``reason``) and what is derived from them to ``area``.
+    """Write ``rows`` (the stored columns, with ``trip_key`` or ``trip_number``, and ``reason``) and what is derived from them to ``area``.
 
     Each task writes a file per leaf it has rows of, so the caller brings a leaf's rows together.
     """

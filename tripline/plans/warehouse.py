@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripline import storage
+from tripline.operators.export import trip_content, trip_key
 from tripline.operators.quantiles import merge_daily_sketches
 from tripline.operators.rollups import merge_summary_parts
 from tripline.schemas import TRIP_TABLE_COLUMNS
 
+# A trip's key is longer than the rest of it and follows from its values and its number among equal
+# trips, so files hold that number. Only trips with keys of another kind (staged ones) store them.
 TRIP_STORED = T.StructType([
     T.StructField("trip_distance", T.DoubleType()),
     T.StructField("fare_amount", T.DoubleType()),
@@ -37,6 +40,7 @@ TRIP_STORED = T.StructType([
     T.StructField("dropoff_datetime", T.TimestampNTZType()),
     T.StructField("inserted_at", T.TimestampNTZType()),
     T.StructField("trip_key", T.StringType()),
+    T.StructField("trip_number", T.IntegerType()),
     T.StructField("source_file", T.StringType()),
     T.StructField("source_month", T.StringType()),
     T.StructField("chunk_start", T.TimestampNTZType()),
@@ -146,9 +150,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+def with_stored_keys(rows: DataFrame) -> DataFrame:
+    """Complete ``trip_key`` of rows read as ``TRIP_STORED`` and drop the numbers it is made from."""
+    made = trip_key(trip_content(), "trip_number")
+    return rows.withColumn("trip_key", F.coalesce("trip_key", made)).drop("trip_number")
+
+
 def read_trips_stored(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The trip table with its storage columns (partition values, trip key)."""
-    return read_or_empty(spark, wh.trips, TRIP_STORED)
+    return with_stored_keys(read_or_empty(spark, wh.trips, TRIP_STORED))
 
 
 def read_trips(spark: SparkSession, wh: Warehouse) -> DataFrame:
