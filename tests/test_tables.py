@@ -77,9 +77,23 @@ def test_trip_files_hold_no_keys_that_can_be_made_again(spark, scratch):
     wh = Warehouse(f"{scratch}/wh")
     _load(spark, folder, wh)
     made = {r.trip_key for r in ingest.with_trip_keys(read_trips_stored(spark, wh).drop("trip_key")).collect()}
-    files = spark.read.schema("trip_key string").parquet(wh.trips)
-    assert files.count() == len(made) and files.where("trip_key IS NOT NULL").isEmpty()
-    assert {r.trip_key for r in read_trips_stored(spark, wh).collect()} == made
+    for _ in ("loaded", "compacted"):
+        files = spark.read.schema("trip_key string").parquet(wh.trips)
+        assert files.count() == len(made) and files.where("trip_key IS NOT NULL").isEmpty()
+        assert {r.trip_key for r in read_trips_stored(spark, wh).collect()} == made
+        chunks.compact(spark, wh)
+
+
+def test_compaction_keeps_the_keys_that_staged_trips_bring(world):
+    spark, folder, _, scratch = world
+    stage, target = f"{scratch}/stage_keys", Warehouse(f"{scratch}/staged_keys_wh")
+    staged.write_staged(jobs.normalize_all_layouts(spark, folder), stage)
+    load_staged(spark, target, stage, spark.read.parquet(f"{folder}/zone_lookup.parquet"),
+                spark.read.parquet(f"{folder}/trip_files.parquet"))
+    keys = {r.trip_key for r in read_trips_stored(spark, target).collect()}
+    assert None not in keys and len(keys) == read_trips(spark, target).count()
+    assert chunks.compact(spark, target).count() > 0
+    assert {r.trip_key for r in read_trips_stored(spark, target).collect()} == keys
 
 
 def test_exports_have_stable_unique_keys(spark, scratch):

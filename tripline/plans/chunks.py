@@ -137,7 +137,8 @@ def compact(spark: SparkSession, wh: Warehouse, as_of: str | None = None, age_da
     keys = broadcast_if_small(spark.createDataFrame(
         [(r["chunk_start"], r["source_month"]) for r in chosen], "chunk_start timestamp_ntz, source_month string"))
     months = sorted({r["source_month"] for r in chosen})
-    rows = (read_trips_stored(spark, wh).where(F.col("source_month").isin(months))
+    # Files are rewritten as they are: keys that they don't hold are not made here either.
+    rows = (read_or_empty(spark, wh.trips, TRIP_STORED).where(F.col("source_month").isin(months))
             .join(keys, ["chunk_start", "source_month"], "left_semi"))
     new_root, old_root = swap.staging_folder(wh.path("_swap"), "trips")
     # As many tasks as the rows to rewrite need, whatever the session's shuffle setting.
